@@ -123,3 +123,25 @@ select area, count(*) as pairs,
        case when count(*) >= 2 and var_pop(load) > 0 and var_pop(t) > 0 then corr(load, t) end as corr_temp
 from k group by area
 """
+
+
+FORECAST_CUTOFF = "2022-03-18"
+FORECAST_END = "2022-04-01"
+
+
+def load_forecast(spark: SparkSession, base: str, cutoff: str = FORECAST_CUTOFF, end: str = FORECAST_END) -> DataFrame:
+    """Hourly all-meter load forecast for the final two weeks of the feed."""
+    from gridcheck.operators import forecasting
+
+    return forecasting.load_forecast(_clean(spark, base), cutoff, end)
+
+
+def peak_hour_forecast(
+    spark: SparkSession, base: str, cutoff: str = FORECAST_CUTOFF, end: str = FORECAST_END
+) -> DataFrame:
+    """Predicted peak hour per grid area and day for the final two weeks."""
+    from gridcheck.operators import forecasting
+
+    areas = topology.node_areas(_table(spark, base, "buses"))
+    area_clean = _clean(spark, base).join(areas, "node").where(F.col("area").isNotNull())
+    return forecasting.peak_hour_forecast(area_clean, cutoff, end)

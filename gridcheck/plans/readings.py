@@ -265,3 +265,15 @@ def flagged_readings_export(spark: SparkSession, base: str) -> DataFrame:
     return spark.read.parquet(out).select(
         "seq", "node", "ts", "kwh", "is_negative", "is_spike", "in_zero_run", "is_duplicate", "year_month"
     )
+
+
+def approx_node_quantiles(spark: SparkSession, base: str) -> DataFrame:
+    from gridcheck.operators import approx
+
+    return approx.node_quantiles(_clean(spark, base))
+
+
+def approx_daily_active_meters(spark: SparkSession, base: str) -> DataFrame:
+    from gridcheck.operators import approx
+
+    return approx.daily_active_meters(_clean(spark, base))

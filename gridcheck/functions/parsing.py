@@ -16,6 +16,9 @@ NULL_MARKERS = ["", "n/a", "NA", "N/A", "NaN", "null"]
 # day, month and hour with one or two digits.
 DAY_FIRST_PATTERN = r"^(\d{1,2})\.(\d{1,2})\.(\d{4})(?: (\d{1,2}):(\d{2})(?::(\d{2}))?)?$"
 
+# The same three layouts as a Spark datetime pattern with optional parts.
+DAY_FIRST_FORMAT = "d.M.yyyy[ H:mm[:ss]]"
+
 # A plain decimal number with optional sign, once the decimal comma is a point.
 PLAIN_NUMBER_PATTERN = r"^[+-]?(\d+(\.\d*)?|\.\d+)$"
 
@@ -41,22 +44,14 @@ def strip_cr(c: Column | str) -> Column:
 def day_first_timestamp(c: Column | str) -> Column:
     """Parses a day-first meter timestamp to ``timestamp_ntz``; null when invalid.
 
-    Calendar validity (31.02., hour 24, second 60) is enforced by the strict
-    ISO cast, which yields null instead of rolling over.
+    One regular expression checks the shape (one or two digits for day, month
+    and hour, four for the year); Spark's strict datetime parser then rejects
+    impossible dates such as 31.04. or hour 24. The parse runs in the session
+    zone, which every job pins to UTC, so the wall clock is kept.
     """
     s = _col(c)
-
-    def part(i: int) -> Column:
-        return F.regexp_extract(s, DAY_FIRST_PATTERN, i)
-
-    hour = F.when(part(4) == "", F.lit("0")).otherwise(part(4))
-    minute = F.when(part(5) == "", F.lit("00")).otherwise(part(5))
-    second = F.when(part(6) == "", F.lit("00")).otherwise(part(6))
-    iso = F.concat(
-        part(3), F.lit("-"), F.lpad(part(2), 2, "0"), F.lit("-"), F.lpad(part(1), 2, "0"),
-        F.lit("T"), F.lpad(hour, 2, "0"), F.lit(":"), minute, F.lit(":"), second,
-    )
-    return F.when(s.rlike(DAY_FIRST_PATTERN), iso.try_cast("timestamp_ntz"))
+    parsed = F.try_to_timestamp(s, F.lit(DAY_FIRST_FORMAT)).cast("timestamp_ntz")
+    return F.when(s.rlike(DAY_FIRST_PATTERN), parsed)
 
 
 def is_null_marker(c: Column | str) -> Column:
@@ -67,16 +62,17 @@ def is_null_marker(c: Column | str) -> Column:
 
 def is_plain_number(c: Column | str) -> Column:
     """True when a decimal-comma token is a plain signed decimal number."""
-    return F.regexp_replace(_col(c), ",", ".").rlike(PLAIN_NUMBER_PATTERN)
+    return F.translate(_col(c), ",", ".").rlike(PLAIN_NUMBER_PATTERN)
 
 
-def decimal_comma_number(c: Column | str) -> Column:
-    """Decimal-comma text to double; null for null markers and non-numbers."""
+def decimal_comma_number(c: Column | str, plain: Column | None = None) -> Column:
+    """Decimal-comma text to double; null for null markers and non-numbers.
+
+    ``plain`` may pass an already computed :func:`is_plain_number` of ``c``.
+    """
     col = _col(c)
-    return F.when(
-        ~is_null_marker(col) & is_plain_number(col),
-        F.regexp_replace(col, ",", ".").try_cast("double"),
-    )
+    ok = is_plain_number(col) if plain is None else plain
+    return F.when(ok, F.translate(col, ",", ".").try_cast("double"))
 
 
 def file_stem(name: Column | str, suffix: str = ".txt") -> Column:

@@ -4,24 +4,51 @@ A run is a maximal sequence of consecutive rows in series order (ts, then seq)
 with ``kwh`` exactly 0. A null or non-zero reading ends it; a time gap does not.
 Runs are found as islands: a zero row's position in the meter's series minus
 its position among the meter's zero rows is constant along one run. Both
-positions come from bucketed ranks, so a long series is never held by a
-single window.
+come from one bucketed pass, so a long series is never held by one window.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridcheck.operators.ordering import with_series_position
+from gridcheck.functions import day_bucket
 
 
 def zero_rows_with_run(clean: DataFrame) -> DataFrame:
-    """Zero readings, each with ``run``: an id shared by the rows of one run."""
-    pos = with_series_position(clean.select("seq", "node", "ts", "kwh"), "_pos")
-    zeros = pos.where(F.col("kwh") == 0)
-    zpos = with_series_position(zeros, "_zpos")
-    return zpos.withColumn("run", F.col("_pos") - F.col("_zpos")).drop("_pos", "_zpos")
+    """Zero readings, each with ``run``: an id shared by the rows of one run.
+
+    One window per ``(meter, day)`` gives each row its place in the day and the
+    zeros up to it; a table of one row per ``(meter, day)`` adds the rows and
+    zeros of the meter's earlier days. ``run`` is then the number of non-zero
+    rows before the row in series order, which is constant along a run.
+    """
+    d = clean.select(
+        "seq", "node", "ts", "kwh",
+        day_bucket("ts").alias("_b"),
+        F.coalesce(F.col("kwh") == 0, F.lit(False)).alias("_z"),
+    )
+    day = Window.partitionBy("node", "_b").orderBy("ts", "seq")
+    local = d.select(
+        "*",
+        F.row_number().over(day).alias("_lpos"),
+        F.sum(F.col("_z").cast("long")).over(day.rowsBetween(Window.unboundedPreceding, 0)).alias("_lz"),
+    )
+    counts = d.groupBy("node", "_b").agg(
+        F.count(F.lit(1)).alias("_n"), F.sum(F.col("_z").cast("long")).alias("_nz")
+    )
+    before = Window.partitionBy("node").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(
+        "node", "_b",
+        F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_pb"),
+        F.coalesce(F.sum("_nz").over(before), F.lit(0)).alias("_zb"),
+    )
+    nonzero_before = (F.col("_pb") + F.col("_lpos")) - (F.col("_zb") + F.col("_lz"))
+    return (
+        local.where(F.col("_z"))
+        .join(offsets, ["node", "_b"])
+        .select("seq", "node", "ts", "kwh", nonzero_before.cast("long").alias("run"))
+    )
 
 
 def zero_run_segments(clean: DataFrame) -> DataFrame:

@@ -14,21 +14,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridcheck.functions import HOUR_US, epoch_us, format_month, from_epoch_us, hours_between
-from gridcheck.operators.ordering import with_next_distinct_ts
+from gridcheck.operators.ordering import DAY, with_day_bucket, with_next_distinct_ts
 
 
 def grid_summary(clean: DataFrame, step_us: int = HOUR_US) -> DataFrame:
     """Per meter: first and last ts, grid size, present and missing grid points."""
     us = epoch_us("ts")
-    per_phase = (
-        clean.select("node", "ts", F.pmod(us, F.lit(step_us)).alias("_phase"))
-        .groupBy("node", "_phase")
+    per_day = (
+        with_day_bucket(clean)
+        .select("node", "ts", DAY, F.pmod(us, F.lit(step_us)).alias("_phase"))
+        .groupBy("node", DAY, "_phase")
         .agg(
             F.min("ts").alias("_first"),
             F.max("ts").alias("_last"),
             F.count_distinct("ts").alias("_present"),
         )
     )
+    # Distinct times of different days are different, so day counts add up.
+    per_phase = per_day.groupBy("node", "_phase").agg(
+        F.min("_first").alias("_first"), F.max("_last").alias("_last"), F.sum("_present").alias("_present")
+    )
     per_node = per_phase.groupBy("node").agg(
         F.min("_first").alias("first_ts"),
         F.max("_last").alias("last_ts"),

@@ -21,6 +21,24 @@ from gridcheck.functions import day_bucket
 _B = "_bucket"
 
 
+DAY = "_b"
+
+
+def with_day_bucket(df: DataFrame) -> DataFrame:
+    """Adds the day bucket ``_b`` of ``ts`` unless the frame already carries it."""
+    return df if DAY in df.columns else df.withColumn(DAY, day_bucket("ts"))
+
+
+def by_meter_day(clean: DataFrame) -> DataFrame:
+    """Readings hash-partitioned by ``(meter, day)``.
+
+    Grouping and windows keyed by meter and day (and finer) then need no
+    further shuffle, so several detectors share this one exchange; a hot meter
+    spreads over as many tasks as it has days.
+    """
+    return with_day_bucket(clean).repartition("node", DAY)
+
+
 def seq_bucket(seq: Column | str, width: int = 1 << 16) -> Column:
     """Ranges of ``width`` consecutive ``seq`` values; order-preserving."""
     col = F.col(seq) if isinstance(seq, str) else seq

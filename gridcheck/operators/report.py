@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from gridcheck.functions import HOUR_US
 from gridcheck.operators.gaps import grid_summary
-from gridcheck.operators.ordering import with_rank
-from gridcheck.operators.values import negative_values, spike_summary
+from gridcheck.operators.ordering import by_meter_day, with_rank
+from gridcheck.operators.values import negative_values, node_stats, spike_summary
 from gridcheck.operators.zeros import zero_run_segments, zero_runs
 
 FINDING_TYPES = ["missing_timestamps", "negative_values", "spikes", "extended_zero_consumption"]
@@ -43,20 +43,29 @@ def _finding(type_: str, count=None, rows=None, max_kwh=None, timestamps=None, r
     )
 
 
-def quality_report(nodes: DataFrame, clean: DataFrame, step_us: int = HOUR_US) -> DataFrame:
+def quality_report(
+    nodes: DataFrame, clean: DataFrame, negatives: DataFrame | None = None, step_us: int = HOUR_US
+) -> DataFrame:
     """One report row per meter of ``nodes``.
 
-    ``clean`` holds the meters' usable readings with a ``position`` column (the
-    source row position used by the negative-value finding). A meter without
-    any usable reading is ``ERROR`` with the code ``no_valid_timestamp``.
-    The four detectors each end in a small one-row-per-meter table; only those
-    tables are joined.
+    ``clean`` holds the meters' usable readings. ``negatives`` is the
+    negative-value finding per meter (``node, negatives, rows``); when it is not
+    given, ``clean`` must carry ``position``, the source row position of each
+    reading. A meter without any usable reading is ``ERROR`` with the code
+    ``no_valid_timestamp``.
+
+    The readings are hash-partitioned once by ``(meter, day)``; the grid count,
+    the statistics and the zero-run windows all work on that partitioning, and
+    each detector ends in a small one-row-per-meter table. Only those tables
+    are joined.
     """
-    records = clean.groupBy("node").agg(F.count(F.lit(1)).alias("records"))
-    missing = grid_summary(clean, step_us).where(F.col("missing") > 0).select("node", "missing")
-    negatives = negative_values(clean)
-    spikes = spike_summary(clean)
-    zeros = zero_runs(zero_run_segments(clean))
+    if negatives is None:
+        negatives = negative_values(clean)
+    d = by_meter_day(clean.select("seq", "node", "ts", "kwh"))
+    records = node_stats(d).select("node", "records")
+    missing = grid_summary(d, step_us).where(F.col("missing") > 0).select("node", "missing")
+    spikes = spike_summary(d)
+    zeros = zero_runs(zero_run_segments(d))
     j = (
         nodes.select("node").distinct()
         .join(records, "node", "left")

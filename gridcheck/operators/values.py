@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridcheck.functions import HOUR_US, day_bucket, epoch_us, format_minute
+from gridcheck.functions import HOUR_US, day_bucket, epoch_us, format_minute, nan_to_null
 from gridcheck.operators.ordering import seq_bucket, with_position
 
 _TS_ORDER = ["ts", "seq"]
@@ -26,6 +26,16 @@ def source_positions(readings: DataFrame) -> DataFrame:
     return with_position(readings, ["node"], ["seq"], seq_bucket("seq"))
 
 
+def negatives_by_source_order(readings: DataFrame) -> DataFrame:
+    """Negative-value findings of a raw feed, positions counted over all its rows.
+
+    Only ``(seq, node, flag)`` passes through the ranking shuffle.
+    """
+    flag = F.col("ts").isNotNull() & F.coalesce(nan_to_null("kwh") < 0, F.lit(False))
+    positioned = source_positions(readings.select("seq", "node", flag.alias("_neg")))
+    return negative_values(positioned.where(F.col("_neg")).withColumn("kwh", F.lit(-1.0)))
+
+
 def negative_values(positioned_clean: DataFrame) -> DataFrame:
     """Meters with ``kwh < 0``: the count and the ascending source positions.
 
@@ -40,8 +50,9 @@ def negative_values(positioned_clean: DataFrame) -> DataFrame:
 
 
 def node_stats(clean: DataFrame) -> DataFrame:
-    """Per meter: mean, sample deviation, count and maximum over non-null kwh."""
+    """Per meter: rows, then mean, sample deviation, count and maximum over non-null kwh."""
     return clean.groupBy("node").agg(
+        F.count(F.lit(1)).alias("records"),
         F.avg("kwh").alias("mean_kwh"),
         F.stddev_samp("kwh").alias("std_kwh"),
         F.count("kwh").alias("n_kwh"),

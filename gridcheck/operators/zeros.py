@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridcheck.functions import day_bucket
+from gridcheck.operators.ordering import DAY, with_day_bucket
 
 
 def zero_rows_with_run(clean: DataFrame) -> DataFrame:
@@ -23,10 +23,8 @@ def zero_rows_with_run(clean: DataFrame) -> DataFrame:
     zeros of the meter's earlier days. ``run`` is then the number of non-zero
     rows before the row in series order, which is constant along a run.
     """
-    d = clean.select(
-        "seq", "node", "ts", "kwh",
-        day_bucket("ts").alias("_b"),
-        F.coalesce(F.col("kwh") == 0, F.lit(False)).alias("_z"),
+    d = with_day_bucket(clean).select(
+        "seq", "node", "ts", "kwh", DAY, F.coalesce(F.col("kwh") == 0, F.lit(False)).alias("_z")
     )
     day = Window.partitionBy("node", "_b").orderBy("ts", "seq")
     local = d.select(

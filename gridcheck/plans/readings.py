@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridcheck.functions import nan_to_null
 from gridcheck.operators import clean as clean_ops
 from gridcheck.operators import duplicates, gaps, report, rollups, values, zeros
 from gridcheck.operators.ordering import with_series_position
@@ -26,14 +25,10 @@ def _clean(spark: SparkSession, base: str) -> DataFrame:
 def feed_report(spark: SparkSession, base: str) -> DataFrame:
     """The quality report of every meter in the feed (see :func:`report.quality_report`)."""
     readings = _readings(spark, base)
-    return report.quality_report(readings.select("node"), _positioned_clean(readings))
-
-
-def _positioned_clean(readings: DataFrame) -> DataFrame:
-    """Clean readings carrying ``position``, their rank by seq in the whole feed."""
-    positioned = values.source_positions(readings.select("seq", "node", "ts", "kwh"))
-    return positioned.where(F.col("ts").isNotNull()).select(
-        "seq", "node", "ts", nan_to_null("kwh").alias("kwh"), "position"
+    return report.quality_report(
+        readings.select("node"),
+        clean_ops.clean_readings(readings),
+        values.negatives_by_source_order(readings),
     )
 
 
@@ -57,7 +52,7 @@ def missing_timestamps(spark: SparkSession, base: str) -> DataFrame:
 
 
 def negative_values(spark: SparkSession, base: str) -> DataFrame:
-    return values.negative_values(_positioned_clean(_readings(spark, base)))
+    return values.negatives_by_source_order(_readings(spark, base))
 
 
 def spike_summary(spark: SparkSession, base: str) -> DataFrame:

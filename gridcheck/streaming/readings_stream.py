@@ -121,11 +121,9 @@ def stream_node_report(spark: SparkSession, landing: str, root: str) -> DataFram
         if _committed(log, batch_id):
             return
         rows = store.append(batch, batch_id)
-        positioned = values.source_positions(rows.select("seq", "node", "ts", "kwh"))
-        clean = positioned.where(F.col("ts").isNotNull()).select(
-            "seq", "node", "ts", clean_ops.nan_to_null("kwh").alias("kwh"), "position"
+        fresh = report.quality_report(
+            rows.select("node"), clean_ops.clean_readings(rows), values.negatives_by_source_order(rows)
         )
-        fresh = report.quality_report(rows.select("node"), clean)
         stored = _latest_table(spark, log, schema)
         table = stored.join(fresh.select("node"), "node", "left_anti").unionByName(fresh)
         out = log.new_data_dir(batch_id)

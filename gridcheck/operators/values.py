@@ -146,28 +146,60 @@ def rolling_mean_spikes(
 ) -> DataFrame:
     """Readings far from the mean of the meter's preceding ``hours``.
 
-    The window of a reading is ``[ts - hours, ts)`` over the meter's non-null
-    readings, so rows at the same time are excluded. Time is cut into buckets of
-    ``hours``; each reading joins its own bucket and, as context, the next one,
-    so a window per ``(meter, bucket)`` sees every reading it needs and holds at
-    most two buckets of one meter.
+    The window of a reading at ``t`` is ``[t - hours, t)`` over the meter's
+    non-null readings, so rows at the same time are excluded. Time is cut into
+    buckets of ``hours``; a reading in bucket ``b`` at offset ``o`` sees the
+    readings of bucket ``b`` with offset below ``o`` and those of bucket ``b-1``
+    with offset ``o`` or more. Each reading therefore joins its own bucket and,
+    as context, the next one, and both parts are running aggregates (one in
+    rising, one in falling offset order) inside a window per
+    ``(meter, bucket)``: linear in the rows, however dense the meter. Values are
+    shifted by the bucket's minimum before summing squares, and a window whose
+    minimum equals its maximum has deviation exactly 0.
     """
     width = hours * HOUR_US
     us = epoch_us("ts")
     rows = clean.where(F.col("kwh").isNotNull()).select(
-        "seq", "node", "ts", "kwh", us.alias("_us"), F.floor(us / F.lit(width)).cast("long").alias("_b")
+        "seq", "node", "ts", "kwh", F.floor(us / F.lit(width)).cast("long").alias("_b"), us.alias("_us")
     )
-    doubled = rows.select("*", F.explode(F.array(F.lit(0), F.lit(1))).alias("_shift")).withColumn(
-        "_bucket", F.col("_b") + F.col("_shift")
+    offset = (F.col("_us") - F.col("_b") * F.lit(width)).alias("_off")
+    own = rows.select("seq", "node", "ts", "kwh", offset, F.col("_b").alias("_bucket"), F.lit(True).alias("_own"))
+    ctx = rows.select(
+        "seq", "node", "ts", "kwh", offset, (F.col("_b") + 1).alias("_bucket"), F.lit(False).alias("_own")
     )
-    frame = Window.partitionBy("node", "_bucket").orderBy("_us").rangeBetween(-width, -1)
-    stats = doubled.select(
-        "*",
-        F.count(F.lit(1)).over(frame).alias("_n"),
-        F.avg("kwh").over(frame).alias("rolling_mean"),
-        F.stddev_samp("kwh").over(frame).alias("rolling_std"),
-    ).where(F.col("_shift") == 0)
-    return stats.where(
+    part = Window.partitionBy("node", "_bucket")
+    both = own.unionByName(ctx).withColumn("_y", F.col("kwh") - F.min("kwh").over(part))
+    rising = part.orderBy("_off").rangeBetween(Window.unboundedPreceding, -1)
+    falling = part.orderBy(F.col("_off").desc()).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    mine = F.when(F.col("_own"), F.col("_y"))
+    prev = F.when(~F.col("_own"), F.col("_y"))
+
+    def parts(v, w, tag):
+        return [
+            F.count(v).over(w).alias(f"_n{tag}"),
+            F.coalesce(F.sum(v).over(w), F.lit(0.0)).alias(f"_s{tag}"),
+            F.coalesce(F.sum(v * v).over(w), F.lit(0.0)).alias(f"_q{tag}"),
+            F.min(v).over(w).alias(f"_lo{tag}"),
+            F.max(v).over(w).alias(f"_hi{tag}"),
+        ]
+
+    stats = both.select(
+        "seq", "node", "ts", "kwh", "_own", "_y",
+        F.min("kwh").over(part).alias("_shift"),
+        *parts(mine, rising, "a"),
+        *parts(prev, falling, "b"),
+    ).where(F.col("_own"))
+    n = F.col("_na") + F.col("_nb")
+    s1 = F.col("_sa") + F.col("_sb")
+    s2 = F.col("_qa") + F.col("_qb")
+    constant = F.least("_loa", "_lob") == F.greatest("_hia", "_hib")
+    var = F.greatest((s2 - s1 * s1 / n) / (n - 1), F.lit(0.0))
+    out = stats.select(
+        "seq", "node", "ts", "kwh", n.alias("_n"),
+        (F.col("_shift") + s1 / n).alias("rolling_mean"),
+        F.when(n >= 2, F.when(constant, F.lit(0.0)).otherwise(F.sqrt(var))).alias("rolling_std"),
+    )
+    return out.where(
         (F.col("_n") >= min_rows)
         & (F.col("rolling_std") > 0)
         & (F.abs(F.col("kwh") - F.col("rolling_mean")) > F.lit(z) * F.col("rolling_std"))

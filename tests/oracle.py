@@ -35,7 +35,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return None
-        return round(v, 6)
+        return v
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     if isinstance(v, dict):
@@ -50,7 +50,16 @@ def _norm(v):
 
 
 def _key(row):
-    return tuple((x is None, str(type(x)), x if x is not None else 0) if not isinstance(x, tuple) else (False, "t", str(x)) for x in row)
+    def one(x):
+        if isinstance(x, tuple):
+            return (False, "t", str(x))
+        if isinstance(x, float):
+            return (False, "n", round(x, 6))
+        if isinstance(x, int) and not isinstance(x, bool):
+            return (False, "n", x)
+        return (x is None, str(type(x)), x if x is not None else 0)
+
+    return tuple(one(x) for x in row)
 
 
 def compare(df, base: str, sql: str, rel_tol: float = 1e-6) -> list[str]:
@@ -80,7 +89,7 @@ def _row_close(a, b, tol) -> bool:
         return False
     for x, y in zip(a, b):
         if isinstance(x, float) and isinstance(y, (float, int)):
-            if not math.isclose(x, y, rel_tol=tol, abs_tol=1e-6):
+            if not math.isclose(x, y, rel_tol=tol, abs_tol=1e-9):
                 return False
         elif isinstance(x, tuple) and isinstance(y, tuple):
             if not _row_close(x, y, tol):

@@ -337,3 +337,37 @@ def test_profile_dates(spark):
     r = readings(spark, [("2020-01-01T23:00", 1.234), ("2020-01-05T01:00", 2.345)])
     p = rollups.node_profile(clean_readings(r)).first()
     assert (p.first_date, p.last_date, p.records) == (date(2020, 1, 1), date(2020, 1, 5), 2)
+
+
+def test_rolling_window_of_constants_has_zero_deviation(spark):
+    # 0.1 does not sum exactly in binary, so only an exact check keeps std at 0.
+    rows = hours(30, value=0.1) + [("2020-01-02T06:00", 7.0)]
+    assert values.rolling_mean_spikes(clean_readings(readings(spark, rows))).count() == 0
+
+
+def test_rolling_window_excludes_same_time_and_needs_24_rows(spark):
+    base = hours(23, value=1.0) + [("2020-01-01T10:30", 2.0)]
+    rows = base + [("2020-01-02T00:00", 50.0), ("2020-01-02T00:00", 1.0)]
+    assert values.rolling_mean_spikes(clean_readings(readings(spark, rows))).count() == 1
+    assert values.rolling_mean_spikes(clean_readings(readings(spark, hours(23) + [("2020-01-02T00:00", 50.0)]))).count() == 0
+
+
+def test_rolling_window_reaches_into_previous_bucket(spark):
+    # 168-hour buckets start on Thursdays from 1970-01-01; these weeks straddle one.
+    import statistics as st
+    from datetime import timedelta
+
+    rows = hours(100, "2020-01-06T00:00:00", value=1.0) + hours(100, "2020-01-10T04:00:00", value=1.5)
+    rows += [("2020-01-14T08:00", 40.0), ("2020-01-14T08:00", 1.2), ("2020-01-15T01:30", 0.7)]
+    got = {r.seq: (r.rolling_mean, r.rolling_std) for r in values.rolling_mean_spikes(clean_readings(readings(spark, rows))).collect()}
+    want = {}
+    times = [datetime.fromisoformat(t) for t, _ in rows]
+    for i, (t, k) in enumerate(zip(times, [k for _, k in rows])):
+        w = [k2 for t2, k2 in zip(times, [k for _, k in rows]) if t - timedelta(hours=168) <= t2 < t]
+        if len(w) >= 24 and len(set(w)) > 1:
+            m, sd = st.mean(w), st.stdev(w)
+            if abs(k - m) > 3 * sd:
+                want[i] = (m, sd)
+    assert set(got) == set(want) and 200 in got
+    for i, (m, sd) in want.items():
+        assert abs(got[i][0] - m) < 1e-9 and abs(got[i][1] - sd) < 1e-9

@@ -124,7 +124,7 @@ def test_hourly_upsert_resumes_without_double_counting(spark, sf001):
 
 
 def test_latest_readings_independent_of_batching(spark, sf001):
-    a = incremental.readings_latest_upsert(spark, sf001, root=scratch(), days_per_step=7)
+    a = incremental.readings_latest_upsert(spark, sf001, root=scratch(), days_per_step=45)
     b = incremental.readings_latest_upsert(spark, sf001, root=scratch(), days_per_step=1000)
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
 

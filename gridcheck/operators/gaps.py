@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridcheck.functions import HOUR_US, epoch_us, format_month, from_epoch_us, hours_between
-from gridcheck.operators.ordering import DAY, with_day_bucket, with_next_distinct_ts
+from gridcheck.functions import day_bucket
+from gridcheck.operators.ordering import DAY, with_day_bucket, with_next_distinct_ts, with_running_count
 
 
 def grid_summary(clean: DataFrame, step_us: int = HOUR_US) -> DataFrame:
@@ -126,6 +127,25 @@ def node_cadence(clean: DataFrame) -> DataFrame:
     )
 
 
+def activity_spans(clean: DataFrame, max_gap_hours: float = 168.0) -> DataFrame:
+    """A meter's active spans: its readings split at gaps longer than ``max_gap_hours``.
+
+    The first time after each long gap starts a new span; a reading's span is
+    the running count of span starts up to it, so no reading is paired with
+    the meter's gaps.
+    """
+    per_ts = clean.groupBy("node", "ts").agg(F.count(F.lit(1)).alias("_rows"))
+    starts = gap_intervals(clean, max_gap_hours).select("node", F.col("gap_end").alias("ts"), F.lit(True).alias("_start"))
+    flagged = per_ts.join(starts, ["node", "ts"], "left").withColumn("_start", F.coalesce("_start", F.lit(False)))
+    spans = with_running_count(flagged, ["node"], ["ts"], day_bucket("ts"), "_start", "_k")
+    return spans.groupBy("node", (F.col("_k") + 1).cast("int").alias("span")).agg(
+        F.min("ts").alias("span_start"),
+        F.max("ts").alias("span_end"),
+        F.sum("_rows").alias("readings"),
+        F.count(F.lit(1)).alias("distinct_ts"),
+    )
+
+
 MISSING_TIMESTAMPS_SQL = """
 with c as (select node, ts from meter_readings where ts is not null),
 s as (select node, min(ts) as first_ts, max(ts) as last_ts from c group by node)
@@ -175,3 +195,13 @@ m as (select g.node, g.slot from g
       where not exists (select 1 from c where c.node = g.node and c.ts = g.slot))
 select node, strftime(slot, '%Y-%m') as year_month, count(*) as missing from m group by all
 """
+
+ACTIVITY_SPANS_SQL = """
+with d as (select node, ts, count(*) as n from meter_readings where ts is not null group by node, ts),
+g as (select *, case when epoch_us(ts) - epoch_us(lag(ts) over (partition by node order by ts))
+                      > 168 * 3600000000 then 1 else 0 end as s from d),
+k as (select *, sum(s) over (partition by node order by ts rows unbounded preceding) as k from g)
+select node, cast(k + 1 as integer) as span, min(ts) as span_start, max(ts) as span_end,
+       sum(n) as readings, count(*) as distinct_ts
+from k group by node, k
+"""

@@ -122,3 +122,27 @@ def with_rank(df: DataFrame, order: Sequence[str | Column], name: str = "positio
         .withColumn(name, (F.col("_before") + F.col("_local") + 1).cast("int"))
         .drop("_mid", "_part", "_local", "_before")
     )
+
+
+def with_running_count(
+    df: DataFrame, by: Sequence[str], order: Sequence[str | Column], bucket: Column, flag: str, name: str
+) -> DataFrame:
+    """Adds ``name``: the number of rows with ``flag`` true up to and including
+    each row, within its ``by`` group in ``order``.
+
+    Counted inside ``(group, bucket)`` windows and carried across buckets by a
+    table of one row per ``(group, bucket)``, like :func:`with_position`.
+    """
+    by = list(by)
+    d = df.withColumn(_B, bucket)
+    f = F.col(flag).cast("long")
+    counts = d.groupBy(*by, _B).agg(F.sum(f).alias("_n"))
+    before = Window.partitionBy(*by).orderBy(_B).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(*by, _B, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))
+    local = F.sum(f).over(Window.partitionBy(*by, _B).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0))
+    return (
+        d.withColumn("_local", local)
+        .join(offsets, [*by, _B])
+        .withColumn(name, (F.col("_before") + F.col("_local")).cast("long"))
+        .drop(_B, "_before", "_local")
+    )

@@ -145,3 +145,55 @@ def peak_hour_forecast(
     areas = topology.node_areas(_table(spark, base, "buses"))
     area_clean = _clean(spark, base).join(areas, "node").where(F.col("area").isNotNull())
     return forecasting.peak_hour_forecast(area_clean, cutoff, end)
+
+
+def gap_reason_trend(spark: SparkSession, base: str) -> DataFrame:
+    """Gap count and hours per grid area, month of gap start and reason.
+
+    Shows whether outages explain a growth of gaps in an area; meters without a
+    bus form the area null rows.
+    """
+    clean = _clean(spark, base)
+    matched = outages.gap_outage_match(gaps.gap_intervals(clean), _table(spark, base, "outage_tickets"), _horizon(clean))
+    areas = topology.node_areas(_table(spark, base, "buses"))
+    return (
+        matched.join(areas, "node", "left")
+        .groupBy("area", F.date_format("gap_start", "yyyy-MM").alias("month"), "reason")
+        .agg(F.count(F.lit(1)).alias("gaps"), F.sum("gap_hours").alias("gap_hours"))
+    )
+
+
+def area_load_profile(spark: SparkSession, base: str) -> DataFrame:
+    """Mean hourly load per grid area, weekday (1 = Sunday) and hour of day.
+
+    Hours are clock hours with at least one reading of a meter with a known area.
+    """
+    from gridcheck.operators import forecasting
+
+    areas = topology.node_areas(_table(spark, base, "buses"))
+    area_clean = _clean(spark, base).join(areas, "node").where(F.col("area").isNotNull())
+    load = forecasting.hourly_load(area_clean, ("area",))
+    return load.groupBy(
+        F.col("area").cast("int").alias("area"),
+        F.dayofweek("hour").alias("weekday"),
+        F.hour("hour").alias("hour"),
+    ).agg(F.avg("load").alias("mean_kwh"), F.count(F.lit(1)).alias("hours"))
+
+
+GAP_REASON_TREND_SQL = f"""
+with m as ({outages.GAP_OUTAGE_MATCH_SQL}),
+a as (select bus_i, cast(min(bus_area) as integer) as area from buses group by bus_i)
+select a.area, strftime(m.gap_start, '%Y-%m') as month, m.reason, count(*) as gaps, sum(m.gap_hours) as gap_hours
+from m left join a on a.bus_i = m.node group by all
+"""
+
+AREA_LOAD_PROFILE_SQL = """
+with c as (select node, ts, case when isnan(kwh) then null else kwh end as kwh
+           from meter_readings where ts is not null),
+a as (select bus_i, cast(min(bus_area) as integer) as area from buses group by bus_i),
+l as (select a.area, date_trunc('hour', c.ts) as h, coalesce(sum(c.kwh), 0) as load
+      from c join a on a.bus_i = c.node where a.area is not null group by all)
+select area, cast(dayofweek(h) + 1 as integer) as weekday, cast(hour(h) as integer) as hour,
+       avg(load) as mean_kwh, count(*) as hours
+from l group by all
+"""

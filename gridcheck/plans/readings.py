@@ -272,3 +272,7 @@ def approx_daily_active_meters(spark: SparkSession, base: str) -> DataFrame:
     from gridcheck.operators import approx
 
     return approx.daily_active_meters(_clean(spark, base))
+
+
+def meter_activity_spans(spark: SparkSession, base: str) -> DataFrame:
+    return gaps.activity_spans(_clean(spark, base))

@@ -30,12 +30,16 @@ def with_day_bucket(df: DataFrame) -> DataFrame:
 
 
 def by_meter_day(clean: DataFrame) -> DataFrame:
-    """Readings hash-partitioned by ``(meter, day)``.
+    """Readings hash-partitioned by ``(meter, day)``, the day kept as ``_b``.
 
     Grouping and windows keyed by meter and day (and finer) then need no
-    further shuffle, so several detectors share this one exchange; a hot meter
-    spreads over as many tasks as it has days.
+    further shuffle; a hot meter spreads over as many tasks as it has days.
+    A frame that already carries ``_b`` is taken to be partitioned this way
+    (for instance a kept copy shared by several detectors) and is returned as
+    it is.
     """
+    if DAY in clean.columns:
+        return clean
     return with_day_bucket(clean).repartition("node", DAY)
 
 

@@ -54,14 +54,14 @@ def quality_report(
     reading. A meter without any usable reading is ``ERROR`` with the code
     ``no_valid_timestamp``.
 
-    The readings are hash-partitioned once by ``(meter, day)``; the grid count,
-    the statistics and the zero-run windows all work on that partitioning, and
-    each detector ends in a small one-row-per-meter table. Only those tables
-    are joined.
+    The readings are hash-partitioned once by ``(meter, day)`` (unless ``clean``
+    already is, see :func:`by_meter_day`); the grid count, the statistics and
+    the zero-run windows all work on that partitioning, and each detector ends
+    in a small one-row-per-meter table. Only those tables are joined.
     """
     if negatives is None:
         negatives = negative_values(clean)
-    d = by_meter_day(clean.select("seq", "node", "ts", "kwh"))
+    d = by_meter_day(clean)
     records = node_stats(d).select("node", "records")
     missing = grid_summary(d, step_us).where(F.col("missing") > 0).select("node", "missing")
     spikes = spike_summary(d)

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridcheck.operators import clean as clean_ops
 from gridcheck.operators import duplicates, gaps, report, rollups, values, zeros
-from gridcheck.operators.ordering import with_series_position
+from gridcheck.operators.ordering import by_meter_day, with_series_position
 from gridcheck.session import read_table, run_dir, use_wall_clock
 
 DETAIL_NODE = "K01V22.0F0001"
@@ -23,12 +24,30 @@ def _clean(spark: SparkSession, base: str) -> DataFrame:
 
 
 def feed_report(spark: SparkSession, base: str) -> DataFrame:
-    """The quality report of every meter in the feed (see :func:`report.quality_report`)."""
+    """The quality report of every meter in the feed, built once and written.
+
+    The clean readings are hash-partitioned by ``(meter, day)`` and kept
+    (memory, spilling to disk) while the report is written as JSON lines below
+    the shared folder, so the four detectors read one partitioned copy instead
+    of shuffling the feed once each. Summaries then read the small report.
+    """
+    readings = _readings(spark, base)
+    shared = by_meter_day(clean_ops.clean_readings(readings)).persist(StorageLevel.MEMORY_AND_DISK)
+    out = run_dir(spark, "feed_report")
+    try:
+        report.quality_report(
+            readings.select("node"), shared, values.negatives_by_source_order(readings)
+        ).write.json(out)
+    finally:
+        shared.unpersist()
+    return spark.read.schema(report.REPORT_SCHEMA).json(out)
+
+
+def feed_report_plan(spark: SparkSession, base: str) -> DataFrame:
+    """The same report as :func:`feed_report`, as a lazy plan that writes nothing."""
     readings = _readings(spark, base)
     return report.quality_report(
-        readings.select("node"),
-        clean_ops.clean_readings(readings),
-        values.negatives_by_source_order(readings),
+        readings.select("node"), clean_ops.clean_readings(readings), values.negatives_by_source_order(readings)
     )
 
 
@@ -42,9 +61,7 @@ def clean_readings(spark: SparkSession, base: str) -> DataFrame:
 
 def readings_quality_report(spark: SparkSession, base: str) -> DataFrame:
     """Builds the feed report, writes it as JSON lines and returns it."""
-    out = run_dir(spark, "readings_quality_report")
-    feed_report(spark, base).write.mode("overwrite").json(out)
-    return spark.read.schema(report.REPORT_SCHEMA).json(out)
+    return feed_report(spark, base)
 
 
 def missing_timestamps(spark: SparkSession, base: str) -> DataFrame:

@@ -293,3 +293,21 @@ def approx_daily_active_meters(spark: SparkSession, base: str) -> DataFrame:
 
 def meter_activity_spans(spark: SparkSession, base: str) -> DataFrame:
     return gaps.activity_spans(_clean(spark, base))
+
+
+FLAGGED_READINGS_EXPORT_SQL = """
+with c as (select seq, node, ts, case when isnan(kwh) then null else kwh end as kwh
+           from meter_readings where ts is not null),
+s as (select node, avg(kwh) as m, stddev_samp(kwh) as sd from c group by node),
+p as (select *, row_number() over (partition by node order by ts, seq) as pos from c),
+z as (select seq, node, pos - row_number() over (partition by node order by ts, seq) as run from p where kwh = 0),
+l as (select seq from z where (node, run) in (select node, run from z group by node, run having count(*) > 6)),
+d as (select seq, count(*) over (partition by node, ts) as copies from c)
+select c.seq, c.node, c.ts, c.kwh,
+       coalesce(c.kwh < 0, false) as is_negative,
+       coalesce(s.sd > 0 and abs(c.kwh - s.m) > 3 * s.sd, false) and c.kwh is not null as is_spike,
+       c.seq in (select seq from l) and c.kwh is not null as in_zero_run,
+       coalesce(d.copies > 1, false) and c.kwh is not null as is_duplicate,
+       strftime(c.ts, '%Y-%m') as year_month
+from c join s on s.node = c.node join d on d.seq = c.seq
+"""

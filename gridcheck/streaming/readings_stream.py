@@ -19,6 +19,8 @@ output is exactly-once.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -87,25 +89,44 @@ def stream_hourly_totals(spark: SparkSession, landing: str, root: str) -> DataFr
 
 
 class _NodeRecompute:
-    """Stores landed readings and hands the meters of each batch to a recompute."""
+    """Stores landed readings and hands the meters of each batch to a recompute.
+
+    Rows go to one folder partitioned by a hash bucket of the meter id and by
+    the write attempt; a commit record names the attempt of each micro-batch.
+    A micro-batch reads back only the buckets of the meters it changed, and
+    only committed attempts, so a replayed batch is never stored twice.
+    """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, buckets: int = 64):
         self.spark = spark
-        self.rows = CommitLog(spark, f"{root}/readings")
+        self.log = CommitLog(spark, f"{root}/readings")
+        self.data = f"{root}/readings/rows"
+        self.buckets = buckets
+
+    def _bucket(self) -> F.Column:
+        return F.pmod(F.xxhash64("node"), F.lit(self.buckets)).cast("int")
 
     def append(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """Stores the batch's rows once and returns all stored rows of its meters."""
-        if not _committed(self.rows, batch_id):
-            out = self.rows.new_data_dir(batch_id)
-            batch.write.parquet(out)
-            self.rows.commit(batch_id, out, str(batch_id))
-        paths = sorted({r["data"] for r in self._one_per_batch()})
-        stored = self.spark.read.schema(READINGS_SCHEMA).parquet(*paths)
+        if not _committed(self.log, batch_id):
+            attempt = uuid.uuid4().hex
+            rows = batch.withColumn("_nb", self._bucket()).withColumn("_attempt", F.lit(attempt))
+            rows.write.mode("append").partitionBy("_nb", "_attempt").parquet(self.data)
+            self.log.commit(batch_id, attempt, str(batch_id))
+        attempts = sorted({r["data"] for r in self._one_per_batch()})
+        # At most `buckets` values, one per touched hash bucket.
+        touched = [r[0] for r in batch.select(self._bucket().alias("_nb")).distinct().collect()]
+        stored = (
+            self.spark.read.schema(READINGS_SCHEMA + ", _nb int, _attempt string")
+            .parquet(self.data)
+            .where(F.col("_nb").isin(touched) & F.col("_attempt").isin(attempts))
+            .drop("_nb", "_attempt")
+        )
         return stored.join(batch.select("node").distinct(), "node", "left_semi")
 
     def _one_per_batch(self) -> list[dict]:
         seen: dict[str, dict] = {}
-        for r in self.rows.records():
+        for r in self.log.records():
             seen.setdefault(r["batch"], r)
         return list(seen.values())
 

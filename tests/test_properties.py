@@ -140,10 +140,10 @@ def test_stat_upsert_equals_current_pivot(spark, sf001):
 
 def test_file_report_restart_equals_full_report(spark, sf001):
     root = scratch()
-    incremental.file_report_restart(spark, sf001, root=root, files_per_step=2, max_steps=2)
-    part = incremental.file_report_restart(spark, sf001, root=root, files_per_step=2, max_steps=0)
+    incremental.file_report_restart(spark, sf001, root=root, days_per_step=1, max_steps=2)
+    part = incremental.file_report_restart(spark, sf001, root=root, days_per_step=1, max_steps=0)
     assert 0 < part.count() < 13
-    done = incremental.file_report_restart(spark, sf001, root=root, files_per_step=3)
+    done = incremental.file_report_restart(spark, sf001, root=root, days_per_step=3)
     full = files.file_quality_report(read_table(spark, sf001, "meter_lines"), read_table(spark, sf001, "meter_files"))
     assert done.count() == done.select("node").distinct().count()
     assert done.exceptAll(full).count() == 0 and full.exceptAll(done).count() == 0

@@ -11,7 +11,17 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridcheck.llm import byte_bpe, language_id, line_dedup, mixing, text_quality, token_shards, warc
+from gridcheck.llm import (
+    byte_bpe,
+    embedding_dedup,
+    language_id,
+    line_dedup,
+    mixing,
+    shingle_join,
+    text_quality,
+    token_shards,
+    warc,
+)
 from gridcheck.session import read_table, run_dir
 
 
@@ -86,3 +96,14 @@ def byte_bpe_round_trip(spark: SparkSession, base: str) -> DataFrame:
         F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def near_duplicate_vectors(spark: SparkSession, base: str) -> DataFrame:
+    """Groups all embeddings of a label whose cosine is 0.98 or more."""
+    return embedding_dedup.near_vectors(read_table(spark, base, "embeddings"), threshold=0.98)
+
+
+def near_duplicate_documents(spark: SparkSession, base: str) -> DataFrame:
+    """Groups all documents whose four-word shingles overlap by 85 percent or more."""
+    documents = read_table(spark, base, "documents")
+    return shingle_join.similar_texts(documents, run_dir(spark, "shingle_join"), size=4, percent=85)

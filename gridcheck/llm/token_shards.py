@@ -32,7 +32,7 @@ from gridcheck.llm.workers import ship_library
 
 END_MARK = "IDSHARD1"
 HEADER = 64
-SHARD_TEXT_BYTES = 48 << 20
+SHARD_TEXT_BYTES = 24 << 20
 _SLOT = np.dtype([("print", "<u8"), ("start", "<i8"), ("count", "<i8")])
 
 

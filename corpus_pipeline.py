@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridcheck.llm import byte_bpe, language_id, line_dedup, mixing
+from gridcheck.llm import byte_bpe, language_id, line_dedup, mixing, shingle_join
 from gridcheck.session import read_table, run_dir
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
@@ -30,6 +30,12 @@ def without_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     return kept.withColumn("n_chars", F.length("text").cast("long")).select(*COLUMNS)
 
 
+def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Keeps the first document of each group with five-word shingles in common to 80 percent or more."""
+    groups = shingle_join.similar_texts(docs, run_dir(spark, "shingle_join"), size=5, percent=80)
+    return docs.join(groups.where("doc_id = component_id").select("doc_id"), "doc_id", "left_semi").select(*COLUMNS)
+
+
 def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keeps every document and repeats some, so that small languages and sources gain weight."""
     levels = {"kind": mixing.kind_of_text("text"), "lang": F.col("lang"), "source": F.col("source")}
@@ -52,6 +58,7 @@ def token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 STAGES = [
     ("language ID", known_language),
     ("line dedup", without_shared_lines),
+    ("n-gram Jaccard join", one_of_each_group),
     ("source mix", mixed),
     ("byte BPE", token_ids),
 ]

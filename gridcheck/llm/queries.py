@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from gridcheck.llm import (
     byte_bpe,
     embedding_dedup,
+    kneser_ney,
     language_id,
     line_dedup,
     mixing,
@@ -107,3 +108,11 @@ def near_duplicate_documents(spark: SparkSession, base: str) -> DataFrame:
     """Groups all documents whose four-word shingles overlap by 85 percent or more."""
     documents = read_table(spark, base, "documents")
     return shingle_join.similar_texts(documents, run_dir(spark, "shingle_join"), size=4, percent=85)
+
+
+def language_model_scores(spark: SparkSession, base: str) -> DataFrame:
+    """Scores all documents with a model of word pairs learnt from nine tenths of them."""
+    documents = read_table(spark, base, "documents").select("doc_id", "text")
+    held_out = _part("doc_id", 10) == 0
+    store = kneser_ney.train(documents.where(~held_out), run_dir(spark, "kneser_ney"))
+    return kneser_ney.score(documents, store, extra={"held_out": held_out})

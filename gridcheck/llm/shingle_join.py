@@ -7,8 +7,10 @@ similar sets must share one; a pair goes on only if it shares one under both
 orders, and the full sets then decide.
 
 The goal is the groups of linked texts, so equal sets are one node, and no list
-of shingles is turned into all its pairs: its members are first compared to two
-of them, and later only members that are still in different groups.
+of texts that share a shingle is turned into pairs. Its members are first compared
+to one of them, the pivot, which links most groups of copies at once. Where the
+members of a pivot still belong to different groups, blocks of them are compared
+as matrices, and only the links found leave the task.
 """
 
 from __future__ import annotations
@@ -27,6 +29,7 @@ from gridcheck.llm.workers import ship_library
 
 SKETCH_BITS = 21  # cells of the frequency sketch, 4 bytes each
 _PIECES = 16
+BLOCK = 512  # texts that a task compares with as many others at a time
 
 
 def shingle_sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
@@ -123,6 +126,47 @@ def _verified(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> Da
     return both.mapInArrow(check, "a long, b long")
 
 
+def common_shingles(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
+    """The size of the intersection of every set on the left with every one on the right."""
+    tokens, place = np.unique(np.concatenate([*left, *right]), return_inverse=True)
+    ends = np.cumsum([len(x) for x in (*left, *right)])
+    owner = np.repeat(np.arange(len(ends)), np.diff(ends, prepend=0))
+    order = np.argsort(place, kind="stable")
+    place, owner = place[order], owner[order]
+    total = np.zeros((len(left), len(right)), np.float32)
+    for at in range(0, len(tokens), 4096):
+        a, b = np.searchsorted(place, (at, at + 4096))
+        held = np.zeros((len(ends), min(4096, len(tokens) - at)), np.float32)
+        held[owner[a:b], place[a:b] - at] = 1
+        held = held[:, held.sum(0) > 1]
+        total += held[: len(left)] @ held[len(left) :].T
+    return total
+
+
+def _linked_in_blocks(around: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
+    """Links between members ``node`` of one pivot ``other`` that are in different groups so far."""
+
+    def compare(table: pa.Table) -> pa.Table:
+        sets = list(shingle_sets(table["text"].combine_chunks(), size))
+        nodes, groups, own = (table[x].to_numpy() for x in ("node", "group", "own"))
+        first = np.flatnonzero(own == table["first"][0].as_py())
+        second = np.flatnonzero(own == table["second"][0].as_py())
+        common = common_shingles([sets[i] for i in first], [sets[i] for i in second])
+        count = np.array([len(x) for x in sets])
+        either = count[first][:, None] + count[second][None, :] - common
+        linked = (100 * common >= percent * either) & (groups[first][:, None] != groups[second][None, :])
+        left, right = np.nonzero(linked)
+        left, right = nodes[first[left]], nodes[second[right]]
+        return pa.table({"a": np.minimum(left, right), "b": np.maximum(left, right)})
+
+    of = around.groupBy("other").agg(F.count("*").alias("n"), F.min("group").alias("x"), F.max("group").alias("y"))
+    blocks = of.where("n > 2 and x <> y").select("other", F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks"))
+    placed = around.join(blocks, "other").withColumn("own", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
+    placed = placed.withColumn("with", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    placed = placed.withColumns({"first": F.least("own", "with"), "second": F.greatest("own", "with")}).drop("with", "blocks")
+    return placed.join(texts, "node").groupBy("other", "first", "second").applyInArrow(compare, "a long, b long").distinct()
+
+
 def similar_texts(
     documents: DataFrame, store: str, size: int = 5, percent: int = 80, key: str = "doc_id", text: str = "text"
 ) -> DataFrame:
@@ -141,12 +185,14 @@ def similar_texts(
     nodes = indexed.where("size > 0").groupBy("node").agg(F.min("key").alias("key"), F.max("size").alias("size"))
     members = nodes.select("key", "node", "size")
     lists = indexed.join(members.select("key"), "key", "left_semi").select("node", "size", F.explode("first").alias("shingle"))
-    bucket = Window.partitionBy("shingle")
-    orders = [F.struct(F.xxhash64("node", F.lit(k)).alias("o"), "node", "size") for k in range(2)]
-    shared = lists.select("*", F.count("*").over(bucket).alias("n"), *[F.min(x).over(bucket).alias(f"p{k}") for k, x in enumerate(orders)])
-    shared = shared.where("n > 1")
-    shared.select("shingle", "node", "size", "p0", "p1").write.parquet(f"{store}/lists")
-    shared = spark.read.parquet(f"{store}/lists")
+    shared = lists.withColumn("n", F.count("*").over(Window.partitionBy("shingle"))).where("n > 1").drop("n")
+    shared.write.parquet(f"{store}/shared")
+    shared = spark.read.parquet(f"{store}/shared")
+    # The text that others were copied from has no leading shingle of its own, so it shares the most.
+    central = shared.groupBy("node").agg((F.count("*") / F.max("size")).alias("central"))
+    pivot = F.max(F.struct("central", "node", "size")).over(Window.partitionBy("shingle"))
+    met = shared.join(central, "node").select("node", "size", pivot.alias("pivot")).distinct()
+    met = met.select("node", "size", F.col("pivot.node").alias("other"), F.col("pivot.size").alias("other_size")).checkpoint()
     near = F.least("size", "other_size") * 100 >= F.greatest("size", "other_size") * percent
 
     seconds = indexed.join(members.select("key"), "key", "left_semi").select("node", "second")
@@ -157,21 +203,14 @@ def similar_texts(
         left, right = seconds.toDF("a", "left"), seconds.toDF("b", "right")
         return ordered.distinct().join(left, "a").join(right, "b").where(F.arrays_overlap("left", "right")).select("a", "b")
 
-    listed = shared.select("node").distinct()
+    listed = met.select("node").distinct()
     texts = rows.join(members.join(listed, "node", "left_semi").select("key", "node"), "key").select("node", "text")
     texts.write.parquet(f"{store}/texts")
     texts = spark.read.parquet(f"{store}/texts")
-    pivot = F.explode(F.array("p0", "p1")).alias("p")
-    stars = shared.select("node", "size", pivot).select("node", "size", F.col("p.node").alias("other"), F.col("p.size").alias("other_size"))
-    links = _verified(candidates(stars), texts, size, percent).checkpoint()
-    groups = connected_components(links)
-    grouped = shared.select("shingle", "node", "size").join(groups.toDF("node", "group"), "node", "left")
-    grouped = grouped.withColumn("group", F.coalesce("group", "node"))
-    split = grouped.groupBy("shingle").agg(F.min("group").alias("x"), F.max("group").alias("y")).where("x <> y").select("shingle")
-    open_lists = grouped.join(split, "shingle", "left_semi")
-    others = open_lists.toDF("shingle", "other", "other_size", "other_group")
-    rest = open_lists.join(others, "shingle").where("group < other_group").select("node", "size", "other", "other_size")
-    links = links.union(_verified(candidates(rest), texts, size, percent)).checkpoint()
+    links = _verified(candidates(met), texts, size, percent).checkpoint()
+    groups = connected_components(links).toDF("node", "group")
+    around = met.select("other", "node").join(groups, "node", "left").withColumn("group", F.coalesce("group", "node"))
+    links = links.union(_linked_in_blocks(around, texts, size, percent)).checkpoint()
     groups = connected_components(links).toDF("node", "group")
     placed = indexed.select("key", "node", "size").join(groups, "node", "left").withColumn("group", F.coalesce("group", "node"))
     least = placed.where("size > 0").groupBy("group").agg(F.min("key").alias("least"))

@@ -38,7 +38,7 @@ def nan_to_null(c: Column | str) -> Column:
 
 def strip_cr(c: Column | str) -> Column:
     """Drops one trailing carriage return left by CRLF line ends."""
-    return F.regexp_replace(_col(c), "\r$", "")
+    return F.regexp_replace(_col(c), r"\r\z", "")
 
 
 def day_first_timestamp(c: Column | str) -> Column:

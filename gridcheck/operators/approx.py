@@ -1,6 +1,6 @@
 """Approximate per-meter quantiles and daily distinct meter counts.
 
-Both use Spark's mergeable sketches (a quantile summary and HyperLogLog++),
+Both use Spark's mergeable sketches (a quantile summary and a theta sketch),
 which are built per partition and merged, so a hot meter or a busy day never
 needs its values gathered in one place.
 """
@@ -24,25 +24,14 @@ def node_quantiles(clean: DataFrame, quantiles=(0.5, 0.95, 0.99), accuracy: int
     return g.select("node", "rows", *[F.col("_q")[i].alias(n) for i, n in enumerate(names)])
 
 
-def daily_active_meters(clean: DataFrame, rsd: float = 0.01, exact_below: int = 1000) -> DataFrame:
+def daily_active_meters(clean: DataFrame, log_entries: int = 14) -> DataFrame:
     """Readings and distinct reporting meters per calendar day.
 
-    The meter count is a HyperLogLog++ estimate with relative deviation ``rsd``.
-    Days whose estimate is below ``exact_below`` are recounted exactly from their
-    own rows; that list has one row per day, so it is broadcast.
+    The meters are counted by one theta sketch per day. It is exact while a day
+    has fewer meters than the sketch has entries (two to the ``log_entries``),
+    and within about one percent beyond that.
     """
-    day = F.to_date("ts").alias("date")
-    per_day = clean.groupBy(day).agg(
-        F.count(F.lit(1)).alias("readings"), F.approx_count_distinct("node", rsd).alias("_approx")
-    )
-    small = per_day.where(F.col("_approx") < exact_below).select("date")
-    exact = (
-        clean.select(F.to_date("ts").alias("date"), "node")
-        .join(F.broadcast(small), "date", "left_semi")
-        .distinct()
-        .groupBy("date")
-        .agg(F.count(F.lit(1)).alias("_exact"))
-    )
-    return per_day.join(exact, "date", "left").select(
-        "date", "readings", F.coalesce("_exact", "_approx").cast("bigint").alias("meters")
+    meters = F.theta_sketch_estimate(F.theta_sketch_agg("node", F.lit(log_entries)))
+    return clean.groupBy(F.to_date("ts").alias("date")).agg(
+        F.count(F.lit(1)).alias("readings"), meters.cast("bigint").alias("meters")
     )

@@ -12,8 +12,6 @@ from pyspark.sql import functions as F
 
 from gridcheck.functions import HOUR_US, epoch_us, from_epoch_us
 
-WEEK_H = 168
-
 
 def hourly_load(clean: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """Energy per clock hour ``[h, h + 1 hour)`` (and per ``by`` keys).
@@ -26,33 +24,27 @@ def hourly_load(clean: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     )
 
 
-def with_lags(load: DataFrame, hours: DataFrame, by: tuple[str, ...] = (), lag_weeks=(2,)) -> DataFrame:
-    """``hours`` with ``lag_<k>w`` = load ``k`` weeks earlier (0 when absent)."""
-    out = hours
-    for k in lag_weeks:
-        shifted = load.select(
-            *by,
-            (F.col("hour") + F.expr(f"interval {k * WEEK_H} hours")).alias("hour"),
-            F.col("load").alias(f"lag_{k}w"),
-        )
-        out = out.join(shifted, [*by, "hour"], "left").withColumn(f"lag_{k}w", F.coalesce(f"lag_{k}w", F.lit(0.0)))
-    return out
-
+def load_forecast(clean: DataFrame, cutoff: str, end: str, half_life_days: float = 7.0) -> DataFrame:
+    """Hourly all-meter load for ``[cutoff, end)``, learnt from all readings before ``cutoff``.
 
-def load_forecast(clean: DataFrame, cutoff: str, end: str, profile_days: int = 14) -> DataFrame:
-    """Hourly all-meter load for ``[cutoff, end)``, learnt from the days before ``cutoff``.
-
-    The model is the median daily profile: for every clock hour, the median load
-    at that hour over the ``profile_days`` before the cutoff, counting only days
-    with readings at that hour. Medians resist the day-to-day swing of daily
+    The model is a daily profile: for every clock hour, the weighted median of all
+    earlier loads at that hour, where a day counts half as much as the one
+    ``half_life_days`` after it. Medians resist the day-to-day swing of daily
     meters that report at midnight, which makes this beat repeating the load of
-    two weeks earlier. Only readings before the cutoff are used.
+    two weeks earlier.
     """
     lo = F.to_timestamp_ntz(F.lit(cutoff))
     hi = F.to_timestamp_ntz(F.lit(end))
-    since = lo - F.expr(f"interval {profile_days * 24} hours")
-    recent = hourly_load(clean.where((F.col("ts") < lo) & (F.col("ts") >= since)))
-    profile = recent.groupBy(F.hour("hour").alias("hod")).agg(F.median("load").alias("predicted_kwh"))
+    hod = F.hour("hour")
+    age = (F.lit(cutoff).cast("date").cast("timestamp_ntz") - F.col("hour")).cast("interval day to second")
+    days = F.extract(F.lit("DAY"), age).cast("double")
+    past = hourly_load(clean.where(F.col("ts") < lo)).select(
+        hod.alias("hod"), "load", "hour", F.pow(F.lit(0.5), days / F.lit(half_life_days)).alias("_w")
+    )
+    # One row per hour of the past, so each clock hour's window has one row per day.
+    rising = Window.partitionBy("hod").orderBy("load", "hour").rowsBetween(Window.unboundedPreceding, 0)
+    reached = past.withColumn("_upto", F.sum("_w").over(rising)).withColumn("_all", F.sum("_w").over(Window.partitionBy("hod")))
+    profile = reached.where(F.col("_upto") >= F.col("_all") / 2).groupBy("hod").agg(F.min("load").alias("predicted_kwh"))
     test = hourly_load(clean.where((F.col("ts") >= lo) & (F.col("ts") < hi)))
     return test.join(F.broadcast(profile), F.hour(test["hour"]) == profile["hod"], "left").select(
         "hour",
@@ -61,40 +53,44 @@ def load_forecast(clean: DataFrame, cutoff: str, end: str, profile_days: int = 1
     )
 
 
-def peak_hour_forecast(area_clean: DataFrame, cutoff: str, end: str, weeks: int = 4) -> DataFrame:
-    """Predicted and actual peak hour per grid area and day of ``[cutoff, end)``.
+def peak_hour_forecast(area_clean: DataFrame, cutoff: str, end: str, half_life_days: float = 28.0) -> DataFrame:
+    """Predicted peak hour per grid area for every day of ``[cutoff, end)``.
 
-    The prediction for a day is the hour with the highest mean load at that
-    weekday and hour over the ``weeks`` before the cutoff, so it is known before
-    the day starts. ``hit`` tells whether the actual peak fell in that hour.
+    The forecast needs readings from before the cutoff only. For every area and
+    hour of the day it weighs how often that hour was the day's peak; a day counts
+    half as much as the one ``half_life_days`` after it, and days of the same
+    weekday count double. ``predicted_kwh`` is the weighted mean load of that hour.
+    ``actual_hour``, ``actual_kwh`` and ``hit`` are null until a day has readings.
     """
     lo = F.to_timestamp_ntz(F.lit(cutoff))
     hi = F.to_timestamp_ntz(F.lit(end))
-    load = hourly_load(area_clean, ("area",))
-    slot = [F.dayofweek("hour").alias("dow"), F.hour("hour").alias("hod")]
-    recent = load.where((F.col("hour") < lo) & (F.col("hour") >= lo - F.expr(f"interval {weeks * WEEK_H} hours")))
-    profile = recent.groupBy("area", *slot).agg(F.avg("load").alias("expected_kwh"))
-    test = load.where((F.col("hour") >= lo) & (F.col("hour") < hi)).withColumn("date", F.to_date("hour"))
-    days = test.select("area", "date").distinct()
-    hours24 = days.select("area", "date", F.explode(F.sequence(F.lit(0), F.lit(23))).alias("hod"))
-    expected = hours24.withColumn("dow", F.dayofweek("date")).join(profile, ["area", "dow", "hod"])
-    best = Window.partitionBy("area", "date")
-    predicted = (
-        expected.withColumn("_r", F.row_number().over(best.orderBy(F.col("expected_kwh").desc(), "hod")))
-        .where(F.col("_r") == 1)
-        .select("area", "date", F.col("hod").alias("predicted_hour"), F.col("expected_kwh").alias("predicted_kwh"))
+    load = hourly_load(area_clean.where(F.col("ts") < hi), ("area",)).withColumn("date", F.to_date("hour"))
+    day = Window.partitionBy("area", "date")
+    ranked = load.withColumn("_r", F.row_number().over(day.orderBy(F.col("load").desc(), "hour")))
+    weight = F.pow(F.lit(0.5), F.datediff(F.lit(cutoff).cast("date"), "date") / F.lit(half_life_days))
+    # One row per area, weekday and hour, whatever the length of the history.
+    habit = ranked.where(F.col("hour") < lo).groupBy("area", F.dayofweek("date").alias("dow"), F.hour("hour").alias("hod")).agg(
+        F.sum(F.when(F.col("_r") == 1, weight).otherwise(0.0)).alias("_peaks"),
+        F.sum(weight).alias("_w"),
+        F.sum(weight * F.col("load")).alias("_load"),
     )
-    actual = (
-        test.withColumn("_r", F.row_number().over(best.orderBy(F.col("load").desc(), "hour")))
-        .where(F.col("_r") == 1)
-        .select("area", "date", F.hour("hour").alias("actual_hour"), F.col("load").alias("actual_kwh"))
+    last = F.date_sub(F.lit(end).cast("date"), 1)
+    days = habit.select("area").distinct().withColumn("date", F.explode(F.sequence(F.lit(cutoff).cast("date"), last)))
+    same = F.when(F.dayofweek("date") == F.col("dow"), 2.0).otherwise(1.0)
+    votes = days.join(habit, "area").groupBy("area", "date", "hod").agg(
+        F.sum(same * F.col("_peaks")).alias("_votes"),
+        (F.sum(same * F.col("_load")) / F.sum(same * F.col("_w"))).alias("predicted_kwh"),
     )
-    return predicted.join(actual, ["area", "date"]).select(
+    best = day.orderBy(F.col("_votes").desc(), F.col("predicted_kwh").desc(), "hod")
+    predicted = votes.withColumn("_r", F.row_number().over(best)).where("_r = 1")
+    actual = ranked.where((F.col("hour") >= lo) & (F.col("_r") == 1))
+    actual = actual.select("area", "date", F.hour("hour").alias("actual_hour"), F.col("load").alias("actual_kwh"))
+    return predicted.join(actual, ["area", "date"], "left").select(
         F.col("area").cast("int").alias("area"),
         "date",
-        "predicted_hour",
+        F.col("hod").alias("predicted_hour"),
         "predicted_kwh",
         "actual_hour",
         "actual_kwh",
-        (F.col("predicted_hour") == F.col("actual_hour")).alias("hit"),
+        (F.col("hod") == F.col("actual_hour")).alias("hit"),
     )

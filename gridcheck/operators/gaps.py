@@ -55,10 +55,13 @@ def missing_slots(clean: DataFrame, step_us: int = HOUR_US) -> DataFrame:
     """Every absent grid point of every meter, as ``(node, slot)``.
 
     Only on-grid readings bound a gap, so the grid is expanded gap by gap between
-    consecutive on-grid times; a meter's full grid is never built.
+    consecutive on-grid times; a meter's full grid is never built. After the last
+    of them the grid goes on up to the meter's last reading.
     """
     anchors = grid_summary(clean, step_us).select(
-        "node", F.pmod(epoch_us("first_ts"), F.lit(step_us)).alias("_anchor")
+        "node",
+        F.pmod(epoch_us("first_ts"), F.lit(step_us)).alias("_anchor"),
+        (epoch_us("first_ts") + F.col("expected") * F.lit(step_us)).alias("_end"),
     )
     on_grid = (
         clean.select("node", "ts")
@@ -67,13 +70,13 @@ def missing_slots(clean: DataFrame, step_us: int = HOUR_US) -> DataFrame:
         .select("node", "ts")
         .distinct()
     )
-    gaps = with_next_distinct_ts(on_grid).where(
-        epoch_us("next_ts") - epoch_us("ts") > F.lit(step_us)
-    )
+    bounded = with_next_distinct_ts(on_grid).join(anchors.select("node", "_end"), "node")
+    bounded = bounded.withColumn("_next", F.coalesce(epoch_us("next_ts"), "_end"))
+    gaps = bounded.where(F.col("_next") - epoch_us("ts") > F.lit(step_us))
     slot_us = F.explode(
         F.sequence(
             epoch_us("ts") + F.lit(step_us),
-            epoch_us("next_ts") - F.lit(step_us),
+            F.col("_next") - F.lit(step_us),
             F.lit(step_us).cast("long"),
         )
     )

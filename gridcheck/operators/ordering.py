@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridcheck.functions import day_bucket
+from gridcheck.session import shared_dir
 
 _B = "_bucket"
 
@@ -110,9 +111,14 @@ def with_rank(df: DataFrame, order: Sequence[str | Column], name: str = "positio
     rank is its index inside its sorted partition plus the row counts of all
     earlier partitions; that count table has one row per partition, so it is
     broadcast by construction. No single task sees more than one partition.
+
+    The sorted rows are written to the checkpoint folder once. Counted and joined
+    from two sorts they could be cut at different bounds, as Spark samples the
+    bounds anew and columns that are not used may be missing from one of them.
     """
     mask = (1 << 33) - 1
-    ids = df.orderBy(*order).withColumn("_mid", F.monotonically_increasing_id())
+    shared_dir(df.sparkSession)
+    ids = df.orderBy(*order).withColumn("_mid", F.monotonically_increasing_id()).checkpoint()
     ids = ids.withColumn("_part", F.shiftright("_mid", 33)).withColumn("_local", F.col("_mid").bitwiseAND(mask))
     counts = ids.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(

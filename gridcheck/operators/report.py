@@ -211,36 +211,35 @@ def fleet_kpis(report: DataFrame, hourly: DataFrame) -> DataFrame:
     )
 
 
-def top_spike_nodes(report: DataFrame, k: int = 3) -> DataFrame:
-    """The ``k`` meters with the largest spike reading; ties by meter id."""
-    f = finding("anomalies", "spikes")
-    spiky = report.select("node", f["max_kwh"].alias("max_kwh"), f["count"].alias("spikes")).where(
-        F.col("spikes").isNotNull()
-    )
-    top = spiky.orderBy(F.col("max_kwh").desc(), F.col("node")).limit(k)
+def top_spike_nodes(spikes: DataFrame, k: int = 3) -> DataFrame:
+    """The ``k`` meters with the largest spike reading; ties by meter id.
+
+    ``spikes`` is the spike summary, one row per meter with a spike.
+    """
+    top = spikes.select("node", "max_kwh", "spikes").orderBy(F.col("max_kwh").desc(), F.col("node")).limit(k)
     return with_rank(top, [F.col("max_kwh").desc(), F.col("node")], "rank").select(
         "rank", "node", "max_kwh", F.col("spikes").cast("bigint").alias("spikes")
     )
 
 
-def missing_by_node(report: DataFrame) -> DataFrame:
-    """All meters by missing grid points, fewest first, with the missing band."""
-    missing = F.coalesce(finding("anomalies", "missing_timestamps")["count"], F.lit(0)).cast("bigint")
-    m = report.select("node", missing.alias("missing"))
+def missing_by_node(nodes: DataFrame, grid: DataFrame) -> DataFrame:
+    """All meters by missing grid points, fewest first, with the missing band.
+
+    ``grid`` is the grid summary of the meters that have usable readings.
+    """
+    m = nodes.select("node").distinct().join(grid.select("node", "missing"), "node", "left")
+    m = m.select("node", F.coalesce("missing", F.lit(0)).cast("bigint").alias("missing"))
     m = m.withColumn("band", _band(F.col("missing"), 100, 20))
     return with_rank(m, ["missing", "node"], "position")
 
 
-def missing_days_ranking(report: DataFrame) -> DataFrame:
+def missing_days_ranking(grid: DataFrame) -> DataFrame:
     """Meters with gaps by missing hours, most first, with whole days (half to even)."""
-    hours = finding("anomalies", "missing_timestamps")["count"]
-    m = report.select("node", hours.cast("bigint").alias("missing_hours")).where(
-        F.col("missing_hours").isNotNull()
-    )
+    m = grid.where(F.col("missing") > 0).select("node", F.col("missing").cast("bigint").alias("missing_hours"))
     m = m.withColumn("missing_days", F.bround(F.col("missing_hours") / 24.0, 0).cast("int"))
     return with_rank(m, [F.col("missing_hours").desc(), F.col("node")], "position")
 
 
-def node_names(report: DataFrame) -> DataFrame:
+def node_names(nodes: DataFrame) -> DataFrame:
     """Meter ids in code-point order, for selection lists."""
-    return with_rank(report.select("node"), ["node"], "position")
+    return with_rank(nodes.select("node").distinct(), ["node"], "position")

@@ -153,9 +153,10 @@ def rolling_mean_spikes(
     with offset ``o`` or more. Each reading therefore joins its own bucket and,
     as context, the next one, and both parts are running aggregates (one in
     rising, one in falling offset order) inside a window per
-    ``(meter, bucket)``: linear in the rows, however dense the meter. Values are
-    shifted by the bucket's minimum before summing squares, and a window whose
-    minimum equals its maximum has deviation exactly 0.
+    ``(meter, bucket)``: linear in the rows, however dense the meter. The two
+    parts are combined by their counts, means and variances, so readings outside
+    the window do not affect its precision, and a window whose minimum equals its
+    maximum has deviation exactly 0.
     """
     width = hours * HOUR_US
     us = epoch_us("ts")
@@ -168,35 +169,34 @@ def rolling_mean_spikes(
         "seq", "node", "ts", "kwh", offset, (F.col("_b") + 1).alias("_bucket"), F.lit(False).alias("_own")
     )
     part = Window.partitionBy("node", "_bucket")
-    both = own.unionByName(ctx).withColumn("_y", F.col("kwh") - F.min("kwh").over(part))
+    both = own.unionByName(ctx)
     rising = part.orderBy("_off").rangeBetween(Window.unboundedPreceding, -1)
     falling = part.orderBy(F.col("_off").desc()).rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    mine = F.when(F.col("_own"), F.col("_y"))
-    prev = F.when(~F.col("_own"), F.col("_y"))
+    mine = F.when(F.col("_own"), F.col("kwh"))
+    prev = F.when(~F.col("_own"), F.col("kwh"))
 
     def parts(v, w, tag):
         return [
             F.count(v).over(w).alias(f"_n{tag}"),
-            F.coalesce(F.sum(v).over(w), F.lit(0.0)).alias(f"_s{tag}"),
-            F.coalesce(F.sum(v * v).over(w), F.lit(0.0)).alias(f"_q{tag}"),
+            F.coalesce(F.avg(v).over(w), F.lit(0.0)).alias(f"_m{tag}"),
+            F.coalesce(F.var_pop(v).over(w), F.lit(0.0)).alias(f"_v{tag}"),
             F.min(v).over(w).alias(f"_lo{tag}"),
             F.max(v).over(w).alias(f"_hi{tag}"),
         ]
 
     stats = both.select(
-        "seq", "node", "ts", "kwh", "_own", "_y",
-        F.min("kwh").over(part).alias("_shift"),
+        "seq", "node", "ts", "kwh", "_own",
         *parts(mine, rising, "a"),
         *parts(prev, falling, "b"),
     ).where(F.col("_own"))
     n = F.col("_na") + F.col("_nb")
-    s1 = F.col("_sa") + F.col("_sb")
-    s2 = F.col("_qa") + F.col("_qb")
+    apart = F.col("_mb") - F.col("_ma")
+    squares = F.col("_na") * F.col("_va") + F.col("_nb") * F.col("_vb") + apart * apart * F.col("_na") * F.col("_nb") / n
     constant = F.least("_loa", "_lob") == F.greatest("_hia", "_hib")
-    var = F.greatest((s2 - s1 * s1 / n) / (n - 1), F.lit(0.0))
+    var = squares / (n - 1)
     out = stats.select(
         "seq", "node", "ts", "kwh", n.alias("_n"),
-        (F.col("_shift") + s1 / n).alias("rolling_mean"),
+        ((F.col("_na") * F.col("_ma") + F.col("_nb") * F.col("_mb")) / n).alias("rolling_mean"),
         F.when(n >= 2, F.when(constant, F.lit(0.0)).otherwise(F.sqrt(var))).alias("rolling_std"),
     )
     return out.where(

@@ -203,12 +203,12 @@ def fleet_kpis(spark: SparkSession, base: str) -> DataFrame:
 
 
 def top_spike_nodes(spark: SparkSession, base: str, k: int = 3) -> DataFrame:
-    return report.top_spike_nodes(feed_report(spark, base), k)
+    return report.top_spike_nodes(values.spike_summary(_clean(spark, base)), k)
 
 
 def top_spike_series(spark: SparkSession, base: str, k: int = 3) -> DataFrame:
     """Spike-flagged series of the top spike meters: a semi join on at most k ids."""
-    top = report.top_spike_nodes(feed_report(spark, base), k).select("node", "rank")
+    top = report.top_spike_nodes(values.spike_summary(_clean(spark, base)), k).select("node", "rank")
     points = values.spike_points(_clean(spark, base))
     return points.join(F.broadcast(top), "node").select(
         "rank", "seq", "node", "ts", "kwh", "mean_kwh", "std_kwh", "lower", "upper", "is_spike"
@@ -216,21 +216,24 @@ def top_spike_series(spark: SparkSession, base: str, k: int = 3) -> DataFrame:
 
 
 def missing_by_node(spark: SparkSession, base: str) -> DataFrame:
-    return report.missing_by_node(feed_report(spark, base))
+    return report.missing_by_node(_readings(spark, base), gaps.grid_summary(_clean(spark, base)))
 
 
 def missing_days_ranking(spark: SparkSession, base: str) -> DataFrame:
-    return report.missing_days_ranking(feed_report(spark, base))
+    return report.missing_days_ranking(gaps.grid_summary(_clean(spark, base)))
 
 
 def node_names(spark: SparkSession, base: str) -> DataFrame:
-    return report.node_names(feed_report(spark, base))
+    return report.node_names(_readings(spark, base))
 
 
 def node_detail(spark: SparkSession, base: str, node: str = DETAIL_NODE) -> DataFrame:
     """One meter's status and records beside its spike-flagged series in order."""
-    rep = feed_report(spark, base).where(F.col("node") == node).select("node", "status", "records")
-    points = values.spike_points(_clean(spark, base)).where(F.col("node") == node)
+    readings = _readings(spark, base).where(F.col("node") == node)
+    clean = clean_ops.clean_readings(readings)
+    rep = report.quality_report(readings.select("node"), clean, values.negatives_by_source_order(readings))
+    rep = rep.select("node", "status", "records")
+    points = values.spike_points(clean)
     ordered = with_series_position(points, "_pos")
     return ordered.join(rep, "node").select(
         "node",

@@ -7,6 +7,7 @@ for the nested report.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -68,7 +69,7 @@ def read_wide_stats(spark: SparkSession, path: str) -> DataFrame:
 def drop_unnamed(wide: DataFrame) -> DataFrame:
     """Drops columns whose name is blank, contains ``unnamed`` (any case) or is
     Spark's name for a blank header (``_c0``)."""
-    keep = [c for c in wide.columns if c.strip() and "unnamed" not in c.lower() and not c.startswith("_c")]
+    keep = [c for c in wide.columns if c.strip() and "unnamed" not in c.lower() and not re.fullmatch(r"_c\d+", c)]
     return wide.select(*[F.col(f"`{c}`") for c in keep])
 
 

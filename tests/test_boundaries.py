@@ -197,7 +197,8 @@ def test_missing_bands(spark, missing, band):
 @pytest.mark.parametrize("hours_missing,days", [(12, 0), (36, 2), (60, 2)])
 def test_missing_days_half_to_even(spark, hours_missing, days):
     rows = [("2020-01-01T00:00", 1.0), ((datetime(2020, 1, 1) + __import__("datetime").timedelta(hours=hours_missing + 1)).isoformat(), 1.0)]
-    assert report.missing_days_ranking(_report(spark, rows)).first().missing_days == days
+    grid = gaps.grid_summary(clean_readings(readings(spark, rows)))
+    assert report.missing_days_ranking(grid).first().missing_days == days
 
 
 def test_type_counts_keep_all_types(spark):

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gridcheck.session import shared_dir
+
 
 def _with_least(edges: DataFrame) -> DataFrame:
     """Adds each ``a``'s least neighbour as ``m``."""
@@ -31,6 +33,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     another node are not returned. The number of rounds grows with the logarithm
     of the longest path, and every round is checkpointed.
     """
+    shared_dir(edges.sparkSession)
     left, right = edges.columns
     state = edges.select(F.greatest(left, right).alias("a"), F.least(left, right).alias("b")).where("a > b")
     state = state.distinct().checkpoint()

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from gridcheck.llm.components import connected_components
 from gridcheck.llm.workers import ship_library
+from gridcheck.session import shared_dir
 
 PIVOTS = 128
 NEAREST = 6  # pivots that describe a vector
@@ -93,8 +94,8 @@ def near_vectors(
     Keys must be unique. Links are missed only where two near vectors share fewer
     than three of their nearest pivots.
     """
-    spark = vectors.sparkSession
-    ship_library(spark)
+    ship_library(vectors.sparkSession)
+    shared_dir(vectors.sparkSession)
     whole = F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     usable = vectors.where(F.col(group).isNotNull() & whole & F.exists(vector, lambda x: x != 0))
     size = usable.groupBy(F.size(vector).alias("n")).count().orderBy(F.desc("count"), "n").first()

@@ -28,9 +28,8 @@ _MASK = np.uint64(2**56 - 1)
 START, END = np.uint64(1), np.uint64(2)  # hashes of words don't take these values in practice
 _FLUSH = 4_000_000  # tokens that a task sums at a time
 RANGE_BYTES = 24 << 20  # text per range of the model
-#: Stored counts: exact up to 127, above that in steps of a tenth.
-_LEVELS = np.concatenate([np.arange(128), 128 * 1.1 ** np.arange(128)])
-_HEAD = 8
+_MANY = 255  # counts from here on are listed apart, as a pair's count takes one byte
+_HEAD = 9
 
 
 def tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -108,11 +107,12 @@ def _merge(table: pa.Table) -> pa.Table:
     prints = (right >> np.uint64(24)).astype("<u4")
     contexts, start = np.unique(left, return_index=True)
     sums = [np.add.reduceat(x, start) if len(start) else start for x in (count, (count == 1) * 1, (count == 2) * 1)]
-    code = np.searchsorted(_LEVELS, count, side="right") - 1
+    many = np.flatnonzero(count >= _MANY)
     followers, _, contexts_of, total = _sum_pairs(right, np.zeros_like(right), np.ones_like(count), count)
     tail = [_pack(followers), _numbers(contexts_of), _numbers(total)]
-    head = [len(contexts), len(right), *(int((count == k).sum()) for k in (1, 2, 3, 4)), len(tail[0]), len(tail[1])]
-    body = [contexts, np.append(start, len(left)).astype("<u4"), *(x.astype("<u4") for x in sums), prints, code.astype(np.uint8)]
+    head = [len(contexts), len(right), *(int((count == k).sum()) for k in (1, 2, 3, 4)), len(tail[0]), len(tail[1]), len(many)]
+    numbers = [np.append(start, len(left)), *sums, many, count[many], prints]
+    body = [contexts, *(x.astype("<u4") for x in numbers), np.minimum(count, _MANY).astype(np.uint8)]
     blob = b"".join([np.array(head, "<i8").tobytes(), *(x.tobytes() for x in body), *tail])
     return pa.table({"range": pa.array([rows[0]["range"]], pa.int64()), "blob": pa.array([blob], pa.binary())})
 
@@ -125,8 +125,10 @@ class Range(NamedTuple):
     total: np.ndarray
     ones: np.ndarray
     twos: np.ndarray
+    many: np.ndarray
+    many_counts: np.ndarray
     prints: np.ndarray
-    codes: np.ndarray
+    counts: np.ndarray
     head: np.ndarray
     tail: np.ndarray
 
@@ -134,8 +136,9 @@ class Range(NamedTuple):
 def _open(data: np.ndarray) -> Range:
     head = data[: 8 * _HEAD].view("<i8")
     at, out = 8 * _HEAD, []
-    n, pairs = int(head[0]), int(head[1])
-    for kind, size in (("<u8", n), ("<u4", n + 1), ("<u4", n), ("<u4", n), ("<u4", n), ("<u4", pairs), ("u1", pairs)):
+    n, pairs, many = int(head[0]), int(head[1]), int(head[8])
+    sizes = [("<u8", n), *(("<u4", x) for x in (n + 1, n, n, n, many, many, pairs)), ("u1", pairs)]
+    for kind, size in sizes:
         width = np.dtype(kind).itemsize * size
         out.append(data[at : at + width].view(kind))
         at += width
@@ -240,10 +243,13 @@ class Model:
                 todo = todo[low[todo] < high[todo]]
             place = np.minimum(low, len(part.prints) - 1)
             found = (low < end) & (part.prints[place] == wanted)
-            count = _LEVELS[part.codes[place]] * found
+            count = part.counts[place].astype(np.int64)
+            large = np.flatnonzero(count == _MANY)
+            count[large] = part.many_counts[np.searchsorted(part.many, place[large])]
+            count *= found
             total, ones, twos = (x[at].astype(float) for x in (part.total, part.ones, part.twos))
             share = ones * self.high[1] + twos * self.high[2] + (kinds - ones - twos) * self.high[3]
-            held = np.maximum(count - self.high[np.minimum(count, 3).astype(int)], 0)
+            held = np.maximum(count - self.high[np.minimum(count, 3)], 0)
             out[a + own] = (held + share * lower[a + own]) / total
         return out
 

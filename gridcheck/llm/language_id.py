@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gridcheck.llm.rows import whole_row, with_results
 from gridcheck.llm.workers import ship_library
 
 #: Families of common language codes; any other code is a family of its own.
@@ -78,7 +79,7 @@ class LanguageModel(NamedTuple):
 
     def predict(self, text: str | None) -> tuple[str, float]:
         """The language and the share of the margin for it, from 0 to 1; ``und`` without any letter."""
-        if text is None or not any(map(str.isalpha, text)):
+        if text is None or not self.families or not any(map(str.isalpha, text)):
             return "und", 0.0
         data = np.frombuffer(f" {text} ".encode(), np.uint8)
         counts = np.zeros(1 << BITS)
@@ -98,11 +99,15 @@ class LanguageModel(NamedTuple):
 def train(labelled: DataFrame, text: str = "text", lang: str = "lang", key: str = "doc_id", sample: int = SAMPLE) -> LanguageModel:
     """Fits the machines on at most ``sample`` labelled texts, chosen by the hash of their key.
 
-    Rows without a text or label are passed over. At least one labelled text is needed.
+    Rows without a text or label are passed over. Without any labelled text the
+    model knows no language and predicts ``und``.
     """
     usable = labelled.where(F.col(text).rlike(r"\p{L}") & F.col(lang).isNotNull())
     picked = usable.select(F.substring(text, 1, SAMPLE_CHARS), lang).orderBy(F.xxhash64(key), key).limit(sample)
-    texts, labels = zip(*picked.collect(), strict=True)
+    found = picked.collect()
+    if not found:
+        return LanguageModel([], {}, np.zeros(((1 << BITS) + 1, 0), np.float32))
+    texts, labels = zip(*found, strict=True)
     rows, labels = np.array([features(x) for x in texts]), np.array(labels)
     family = np.array([_FAMILY.get(x, x) for x in labels])
     families = sorted(set(family))
@@ -129,5 +134,6 @@ def identify(documents: DataFrame, model: LanguageModel, text: str = "text") ->
     ship_library(documents.sparkSession)
     predict.__annotations__ = {"texts": Iterator[pa.Array], "return": Iterator[pa.Array]}
     guess = F.arrow_udf(predict, "lang string, score double")
-    found = documents.withColumn("_guess", guess(F.col(text)))
-    return found.select(*documents.columns, F.col("_guess.lang").alias("lang_pred"), F.col("_guess.score").alias("lang_score"))
+    found = documents.select(whole_row(documents), guess(F.col(text)).alias("_guess"))
+    results = {"lang_pred": F.col("_guess.lang"), "lang_score": F.col("_guess.score")}
+    return found.select(*with_results(documents, results))

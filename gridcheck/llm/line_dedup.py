@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gridcheck.llm.rows import whole_row, with_results
+
 BLANKS = " \t\n\x0b\x0c\r"
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -41,13 +43,12 @@ def shared_line_dedup(documents: DataFrame, min_documents: int = 10, key: str =
     lines = hashed.select("_key", F.explode(F.array_distinct(F.array_compact("_lines"))).alias("_line"))
     shared = lines.groupBy("_line").agg(F.count("*").alias("_n")).where(F.col("_n") >= min_documents).select("_line")
     dropped = lines.join(shared, "_line").groupBy("_key").agg(F.collect_set("_line").alias("_bad"))
-    text_or_empty = F.coalesce(F.col(text), F.lit(""))
-    joined = documents.withColumn("_key", F.col(key)).join(dropped, "_key", "left")
-    cut = F.split(text_or_empty, "\n", -1)
-    bad = F.coalesce("_bad", F.array().cast("array<bigint>"))
+    joined = documents.select(whole_row(documents), F.col(key).alias("_key"), F.col(text).alias("_text"))
+    joined = joined.join(dropped, "_key", "left")
+    cut = F.split(F.coalesce("_text", F.lit("")), "\n", -1)
     kept = F.when(F.col("_bad").isNull(), cut).otherwise(
-        F.filter(cut, lambda x: ~((F.length(line_key(x)) > 0) & F.array_contains(bad, F.xxhash64(line_key(x)))))
+        F.filter(cut, lambda x: ~((F.length(line_key(x)) > 0) & F.array_contains("_bad", F.xxhash64(line_key(x)))))
     )
-    result = joined.withColumn("_kept", kept).withColumn("n_lines", F.size(cut).cast("long"))
-    result = result.withColumn("n_dropped", F.col("n_lines") - F.size("_kept"))
-    return result.withColumn(text, F.array_join("_kept", "\n")).select(*documents.columns, "n_lines", "n_dropped")
+    counted = joined.select("_row", F.size(cut).cast("long").alias("_n"), kept.alias("_kept"))
+    results = {text: F.array_join("_kept", "\n"), "n_lines": F.col("_n"), "n_dropped": F.col("_n") - F.size("_kept")}
+    return counted.select(*with_results(documents, results))

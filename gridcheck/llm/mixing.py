@@ -16,6 +16,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gridcheck.llm.rows import whole_row, with_results
+from gridcheck.session import shared_dir
+
 RANGES = 4096
 
 
@@ -102,11 +105,10 @@ def mix_sources(
     keys stand together in the order of a leaf; documents without tokens come with
     those around them.
     """
-    names = [f"_{x}" for x in levels]
+    names = [f"_level{k}" for k in range(len(levels))]
     count = word_count() if tokens is None else tokens
-    rows = documents.withColumns(
-        {n: F.coalesce(v.cast("string"), F.lit("")) for n, v in zip(names, levels.values(), strict=True)} | {"_n": count}
-    )
+    values = [F.coalesce(v.cast("string"), F.lit("")).alias(n) for n, v in zip(names, levels.values(), strict=True)]
+    rows = documents.select(whole_row(documents), F.col(key).alias("_key"), *values, count.alias("_n"))
     leaves = rows.groupBy(*names).agg(F.sum("_n").alias("_tokens"))
     total = leaves.agg(F.sum("_tokens")).first()[0] or 0
     paths = {tuple(map(str, k)): v for k, v in (weights or {}).items()}
@@ -114,9 +116,10 @@ def mix_sources(
     full = F.when(F.col("_tokens") > 0, F.floor(F.col("_budget") / F.col("_tokens") + 1e-9)).otherwise(min_epochs).cast("long")
     budgets = budgets.withColumn("_full", full)
     budgets = budgets.withColumn("_rest", F.greatest(F.lit(0.0), F.col("_budget") - F.col("_full") * F.col("_tokens")))
+    shared_dir(documents.sparkSession)
     budgets = budgets.select(*names, "_full", "_rest").checkpoint()
-    place = F.xxhash64(F.lit(seed), F.col("_full"), F.col(key))
-    narrow = rows.select(key, *names, "_n").join(budgets.where("_rest >= 1"), names)
+    place = F.xxhash64(F.lit(seed), F.col("_full"), F.col("_key"))
+    narrow = rows.select("_key", *names, "_n").join(budgets.where("_rest >= 1"), names)
     narrow = narrow.select(*names, "_rest", "_n", place.alias("_place"))
     part = F.floor(F.col("_place") / (2**64 // RANGES))
     sums = narrow.groupBy(*names, "_rest", part.alias("_part")).agg(F.sum("_n").alias("_n"))
@@ -130,6 +133,6 @@ def mix_sources(
     plan = budgets.join(ends, names, "left")
     taken = F.col("_full") + F.when(place <= F.col("_end"), 1).otherwise(0)
     chosen = rows.join(plan, names).withColumn("_taken", taken.cast("int")).where("_taken > 0")
-    chosen = chosen.withColumn("epoch", F.explode(F.sequence(F.lit(0), F.col("_taken") - 1)))
-    leaf = [F.col(n).alias(f"mix_{x}") for n, x in zip(names, levels, strict=True)]
-    return chosen.select(*documents.columns, *leaf, "epoch", F.col("_n").alias("n_tokens"))
+    chosen = chosen.withColumn("_epoch", F.explode(F.sequence(F.lit(0), F.col("_taken") - 1)))
+    results = {f"mix_{x}": F.col(n) for n, x in zip(names, levels, strict=True)}
+    return chosen.select(*with_results(documents, results | {"epoch": F.col("_epoch"), "n_tokens": F.col("_n")}))

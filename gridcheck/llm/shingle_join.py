@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from gridcheck.llm.components import connected_components
 from gridcheck.llm.hashing import flat, mix, windows, words
 from gridcheck.llm.workers import ship_library
+from gridcheck.session import shared_dir
 
 SKETCH_BITS = 21  # cells of the frequency sketch, 4 bytes each
 _PIECES = 16
@@ -179,6 +180,7 @@ def similar_texts(
     """
     spark = documents.sparkSession
     ship_library(spark)
+    shared_dir(spark)
     rows = documents.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text")).where("key is not null")
     _write_prefixes(rows, f"{store}/prefixes", size, percent)
     indexed = spark.read.parquet(f"{store}/prefixes")

@@ -250,8 +250,9 @@ def test_model_is_a_distribution_and_beats_word_counts(spark, documents, empty):
     lower = np.maximum(kinds - model.low[np.minimum(kinds, 3)], 0) / model.types + model.floor
     assert lower.sum() + model.floor == pytest.approx(1)
     for context in known[:5]:
-        total = model.probability(np.full(len(known), context), known, lower).sum()
-        assert total == pytest.approx(1, abs=1e-3)
+        # All known words and one that stands for every unknown word.
+        some, below = np.append(known, known[-1] + np.uint64(1)), np.append(lower, model.floor)
+        assert model.probability(np.full(len(some), context), some, below).sum() == pytest.approx(1)
     assert kneser_ney.score(documents, store).where("score < 0").count() == documents.count()
     nothing = kneser_ney.train(empty, run_dir(spark, "lm"))
     assert kneser_ney.score(documents.limit(2), nothing).where("train_tokens = 0").count() == 2

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridcheck.llm.components import connected_components
+from gridcheck.llm.rows import hashed_sample
 from gridcheck.llm.workers import ship_library
 from gridcheck.session import shared_dir
 
@@ -105,7 +106,7 @@ def near_vectors(
     usable = usable.where(F.size(vector) == size["n"]).select(
         F.col(key).alias("key"), F.col(group).alias("group"), F.col(vector).alias("vector")
     )
-    sample = usable.orderBy(F.xxhash64("key")).limit(PIVOT_SAMPLE).select("vector").collect()
+    sample = hashed_sample(usable, "key", PIVOT_SAMPLE).select("vector").collect()
     sample = np.array([x["vector"] for x in sample], np.float64)
     pivots = choose_pivots(sample / np.linalg.norm(sample, axis=1, keepdims=True), PIVOTS)
     nearest = min(NEAREST, len(pivots))

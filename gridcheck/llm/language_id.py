@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridcheck.llm.rows import whole_row, with_results
+from gridcheck.llm.rows import hashed_sample, whole_row, with_results
 from gridcheck.llm.workers import ship_library
 
 #: Families of common language codes; any other code is a family of its own.
@@ -27,8 +27,8 @@ FAMILIES = {
     "uralic": ("fi", "et", "hu"),
 }
 _FAMILY = {code: family for family, codes in FAMILIES.items() for code in codes}
-BITS = 14
-SAMPLE = 8000  # labelled texts that training reads at most
+BITS = 13
+SAMPLE = 3000  # labelled texts that training reads, give or take the chance of their hashes
 SAMPLE_CHARS = 4000  # and of each its first characters; scoring has no such limit
 _STEP = 1 << 20
 
@@ -97,14 +97,14 @@ class LanguageModel(NamedTuple):
 
 
 def train(labelled: DataFrame, text: str = "text", lang: str = "lang", key: str = "doc_id", sample: int = SAMPLE) -> LanguageModel:
-    """Fits the machines on at most ``sample`` labelled texts, chosen by the hash of their key.
+    """Fits the machines on about ``sample`` labelled texts, chosen by the hash of their key.
 
     Rows without a text or label are passed over. Without any labelled text the
     model knows no language and predicts ``und``.
     """
-    usable = labelled.where(F.col(text).rlike(r"\p{L}") & F.col(lang).isNotNull())
-    picked = usable.select(F.substring(text, 1, SAMPLE_CHARS), lang).orderBy(F.xxhash64(key), key).limit(sample)
-    found = picked.collect()
+    usable = labelled.where(F.col(text).isNotNull() & F.col(lang).isNotNull())
+    picked = hashed_sample(usable, key, sample).select(F.substring(text, 1, SAMPLE_CHARS), lang).collect()
+    found = [row for row in picked if any(map(str.isalpha, row[0]))]
     if not found:
         return LanguageModel([], {}, np.zeros(((1 << BITS) + 1, 0), np.float32))
     texts, labels = zip(*found, strict=True)

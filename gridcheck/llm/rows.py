@@ -15,3 +15,12 @@ def with_results(frame: DataFrame, results: dict[str, Column]) -> list[Column]:
     """The frame's columns from ``_row``, then ``results``, which replace columns of the same name."""
     own = [results[name].alias(name) if name in results else F.col(f"_row.`{name}`") for name in frame.columns]
     return own + [value.alias(name) for name, value in results.items() if name not in frame.columns]
+
+
+def hashed_sample(frame: DataFrame, key: str, size: int) -> DataFrame:
+    """About ``size`` rows, chosen by the hash of their key; all rows if there are no more.
+
+    A filter, so a task never sends on more rows than it holds of the sample.
+    """
+    total = frame.count()
+    return frame if total <= size else frame.where(F.pmod(F.xxhash64(key), F.lit(2**31)) < int(size / total * 2**31))

@@ -251,7 +251,7 @@ def test_model_is_a_distribution_and_beats_word_counts(spark, documents, empty):
     assert lower.sum() + model.floor == pytest.approx(1)
     for context in known[:5]:
         # All known words and one that stands for every unknown word.
-        some, below = np.append(known, np.uint64(3)), np.append(lower, model.floor)
+        some, below = np.append(known, np.uint64(2**55 + 1)), np.append(lower, model.floor)
         assert model.probability(np.full(len(some), context), some, below).sum() == pytest.approx(1)
     assert kneser_ney.score(documents, store).where("score < 0").count() == documents.count()
     nothing = kneser_ney.train(empty, run_dir(spark, "lm"))

@@ -8,7 +8,8 @@ leaf is then read in seeded random order, epoch after epoch, up to its budget.
 Everything is Spark functions. A leaf's prefix is found as a threshold on the
 hash that orders its rows: sums per hash range find the range where the budget
 ends, and only that range is put in order. No leaf, however large, is sorted or
-gathered in one task, and the texts never move.
+gathered in one task. The texts are read twice: once to measure them, after which
+all planning works on the stored measures, and once to repeat or drop them.
 """
 
 from __future__ import annotations
@@ -16,8 +17,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridcheck.llm.rows import whole_row, with_results
-from gridcheck.session import shared_dir
+from gridcheck.llm.rows import stored, whole_row, with_results
+from gridcheck.session import run_dir
 
 RANGES = 4096
 
@@ -109,17 +110,18 @@ def mix_sources(
     count = word_count() if tokens is None else tokens
     values = [F.coalesce(v.cast("string"), F.lit("")).alias(n) for n, v in zip(names, levels.values(), strict=True)]
     rows = documents.select(whole_row(documents), F.col(key).alias("_key"), *values, count.alias("_n"))
-    leaves = rows.groupBy(*names).agg(F.sum("_n").alias("_tokens"))
+    store = run_dir(documents.sparkSession, "mixing")
+    measured = stored(rows.select("_key", *names, "_n"), f"{store}/measured")
+    leaves = measured.groupBy(*names).agg(F.sum("_n").alias("_tokens"))
     total = leaves.agg(F.sum("_tokens")).first()[0] or 0
     paths = {tuple(map(str, k)): v for k, v in (weights or {}).items()}
     budgets = leaf_budgets(leaves, names, paths, total * extra_share, min_epochs, max_epochs)
     full = F.when(F.col("_tokens") > 0, F.floor(F.col("_budget") / F.col("_tokens") + 1e-9)).otherwise(min_epochs).cast("long")
     budgets = budgets.withColumn("_full", full)
     budgets = budgets.withColumn("_rest", F.greatest(F.lit(0.0), F.col("_budget") - F.col("_full") * F.col("_tokens")))
-    shared_dir(documents.sparkSession)
-    budgets = budgets.select(*names, "_full", "_rest").checkpoint()
+    budgets = stored(budgets.select(*names, "_full", "_rest"), f"{store}/budgets")
     place = F.xxhash64(F.lit(seed), F.col("_full"), F.col("_key"))
-    narrow = rows.select("_key", *names, "_n").join(budgets.where("_rest >= 1"), names)
+    narrow = measured.join(budgets.where("_rest >= 1"), names)
     narrow = narrow.select(*names, "_rest", "_n", place.alias("_place"))
     part = F.floor(F.col("_place") / (2**64 // RANGES))
     sums = narrow.groupBy(*names, "_rest", part.alias("_part")).agg(F.sum("_n").alias("_n"))
@@ -130,7 +132,7 @@ def mix_sources(
     within = Window.partitionBy(*names).orderBy("_place").rangeBetween(Window.unboundedPreceding, 0)
     reached = inside.withColumn("_upto", F.col("_before") + F.sum("_n").over(within)).where("_upto >= _rest")
     ends = reached.groupBy(*names).agg(F.min("_place").alias("_end"))
-    plan = budgets.join(ends, names, "left")
+    plan = stored(budgets.join(ends, names, "left"), f"{store}/plan")
     taken = F.col("_full") + F.when(place <= F.col("_end"), 1).otherwise(0)
     chosen = rows.join(plan, names).withColumn("_taken", taken.cast("int")).where("_taken > 0")
     chosen = chosen.withColumn("_epoch", F.explode(F.sequence(F.lit(0), F.col("_taken") - 1)))

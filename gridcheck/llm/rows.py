@@ -17,6 +17,12 @@ def with_results(frame: DataFrame, results: dict[str, Column]) -> list[Column]:
     return own + [value.alias(name) for name, value in results.items() if name not in frame.columns]
 
 
+def stored(frame: DataFrame, path: str) -> DataFrame:
+    """The frame written as Parquet to the new folder ``path`` and read back, so its size is known to the planner."""
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
 def hashed_sample(frame: DataFrame, key: str, size: int) -> DataFrame:
     """About ``size`` rows, chosen by the hash of their key; all rows if there are no more.
 

@@ -86,7 +86,8 @@ def write_archives(
     Of pages with equal payloads of at least ``revisit_bytes`` that with the
     smallest key holds the payload, and the others revisit it. A null payload is
     empty; a null URL leaves its field out. ``captured`` is the time of capture,
-    by default the time of this run. Rows without a key are left out.
+    by default the time of this run. Rows without a key are left out. An archive
+    takes about ``archive_bytes`` of payload at most.
     """
     when = F.date_format(F.current_timestamp() if captured is None else captured, "yyyy-MM-dd'T'HH:mm:ss'Z'")
     body = F.coalesce(F.col(payload), F.lit(""))
@@ -98,7 +99,9 @@ def write_archives(
     large = rows.where(F.col("size") >= revisit_bytes).select("id", "digest")
     first = large.groupBy("digest").agg(F.min("id").alias("refers_to"), F.count("*").alias("n")).where("n > 1")
     revisits = large.join(first, "digest").where("id > refers_to").select("id", "refers_to").distinct()
-    dealt = rows.repartition(max(1, -(-total // archive_bytes)), "id").join(revisits, "id", "left")
+    # With fewer parts than a join has by default, Spark would deal the payloads a second time.
+    parts = max(int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-total // archive_bytes))
+    dealt = rows.repartition(parts, "id").join(revisits.repartition(parts, "id"), "id", "left")
     records = dealt.select(_record().cast("binary").alias("record"))
     write_blobs(records.mapInArrow(_compress, "blob binary"), path, _BETWEEN)
 

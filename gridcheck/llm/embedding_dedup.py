@@ -14,6 +14,7 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,6 +28,8 @@ NEAREST = 6  # pivots that describe a vector
 SHARED = 3  # of which near vectors have so many in common
 PIVOT_SAMPLE = 4096  # vectors that the pivots are chosen from
 BLOCK = 2048
+SHORT = 32  # lists up to this length are compared together
+LIST = ["group", "triple", "first", "second"]
 
 
 def choose_pivots(vectors: np.ndarray, count: int) -> np.ndarray:
@@ -52,36 +55,79 @@ def _local_roots(count: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         label = following
 
 
-def compare(table: pa.Table, threshold: float) -> pa.Table:
-    """Links within a block, or between the two blocks ``side`` 0 and 1 of a list.
-
-    A pair that meets in several lists is counted only in the first triple that it
-    shares. Returns each linked vector with its count and a smaller linked vector.
+def _listed_pairs(start: np.ndarray, vectors: np.ndarray, threshold: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Pairs of rows of one list whose cosine is at least ``threshold``; lists begin at the rows ``start``."""
+    size = np.diff(np.append(start, len(vectors)))
+    for begin, rows in zip(start[size > SHORT], size[size > SHORT]):
+        inside = vectors[begin : begin + rows]
+        for at in range(0, rows, 256):
+            left, right = np.nonzero(inside[at : at + 256] @ inside[at:].T >= threshold)
+            yield left[left < right] + begin + at, right[left < right] + begin + at
+    # All short lists at once: each row with the one that follows it by 1, 2, ... places.
+    left = np.repeat(np.where(size > SHORT, 0, size), size)
+    left = np.nonzero(left)[0]
+    end = np.repeat(start + size, size)
+    for step in range(1, SHORT):
+        left = left[left + step < end[left]]
+        near = np.einsum("ij,ij->i", vectors[left], vectors[left + step]) >= threshold
+        yield left[near], left[near] + step
+
+
+def _starts(table: pa.Table) -> np.ndarray:
+    """The first row of each list in a table sorted by list."""
+    other = np.zeros(len(table) - 1, bool)
+    for name in LIST:
+        column = table[name].combine_chunks()
+        other |= pc.not_equal(column[1:], column[:-1]).to_numpy(zero_copy_only=False)
+    return np.append(0, np.nonzero(other)[0] + 1)
+
+
+def compare(table: pa.Table, threshold: float, shared: int) -> pa.RecordBatch:
+    """Links within whole lists, or between the two blocks ``side`` 0 and 1 of a list.
+
+    A pair that meets in several lists is counted only in the first that it shares.
+    Returns each linked vector with its count and a smaller linked vector.
     """
-    table = table.sort_by("key")
-    keys, side = table["key"].to_numpy(), table["side"].to_numpy()
-    vectors = np.array(table["vector"].to_pylist(), np.float64)
+    vectors = table["vector"].combine_chunks().flatten().to_numpy(zero_copy_only=False).astype(np.float64)
+    vectors = vectors.reshape(len(table), -1)
     vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
-    near = np.array(table["near"].to_pylist())
-    last = table["triple"][0].as_py()[-1]
-    across = table["first"][0].as_py() != table["second"][0].as_py()
-    counts, pairs = np.zeros(len(keys), np.int64), [np.zeros((2, 0), np.int64)]
-    for at in range(0, len(keys), 256):
-        left, right = np.nonzero(vectors[at : at + 256] @ vectors[at:].T >= threshold)
-        left, right = left[left < right] + at, right[left < right] + at
-        if across:
-            apart = side[left] != side[right]
-            left, right = left[apart], right[apart]
-        pairs.append(np.stack([left, right]))
+    near = table["near"].combine_chunks().flatten().to_numpy().reshape(len(table), -1)
+    last, side = table["last"].to_numpy(), table["side"].to_numpy()
+    across = table["first"].to_numpy() != table["second"].to_numpy()
+    keys, place = np.unique(table["key"].to_numpy(), return_inverse=True)
+    counts, root, every = np.zeros(len(keys), np.int64), np.arange(len(keys)), np.arange(len(keys))
+    waiting, held = [], 0
+    for left, right in _listed_pairs(_starts(table), vectors, threshold):
+        apart = ~across[left] | (side[left] != side[right])
+        left, right = left[apart], right[apart]
         for part in range(0, len(left), 100_000):
             a, b = left[part : part + 100_000], right[part : part + 100_000]
             common = (near[a][:, :, None] == near[b][:, None, :]).any(2)
-            first = (common & (near[a] <= last)).sum(1) == SHARED
-            counts += np.bincount(a[first], minlength=len(keys)) + np.bincount(b[first], minlength=len(keys))
-    left, right = np.concatenate(pairs, axis=1)
-    root = _local_roots(len(keys), left, right)
-    linked = (counts > 0) | (root != np.arange(len(keys)))
-    return pa.table({"key": keys[linked], "n": counts[linked], "root": keys[root[linked]]})
+            first = (common & (near[a] <= last[a][:, None])).sum(1) == shared
+            counts += np.bincount(place[a[first]], minlength=len(keys)) + np.bincount(place[b[first]], minlength=len(keys))
+        waiting.append(np.stack([place[left], place[right]]))
+        held += len(left)
+        if held > 1_000_000:
+            root = _local_roots(len(keys), *np.concatenate([*waiting, np.stack([every, root])], axis=1))
+            waiting, held = [], 0
+    root = _local_roots(len(keys), *np.concatenate([*waiting, np.stack([every, root])], axis=1))
+    linked = (counts > 0) | (root != every)
+    return pa.record_batch({"key": keys[linked], "n": counts[linked], "root": keys[root[linked]]})
+
+
+def compare_sorted(batches: Iterator[pa.RecordBatch], threshold: float, shared: int) -> Iterator[pa.RecordBatch]:
+    """Compares many lists at a time; a list that a batch cuts off waits for its other rows."""
+    rest = None
+    for batch in batches:
+        table = pa.Table.from_batches([batch])
+        table = table if rest is None else pa.concat_tables([rest, table])
+        if len(table):
+            cut = int(_starts(table)[-1])
+            if cut:
+                yield compare(table[:cut], threshold, shared)
+            rest = table[cut:]
+    if rest is not None:
+        yield compare(rest, threshold, shared)
 
 
 def near_vectors(
@@ -110,7 +156,7 @@ def near_vectors(
     sample = np.array([x["vector"] for x in sample], np.float64)
     pivots = choose_pivots(sample / np.linalg.norm(sample, axis=1, keepdims=True), PIVOTS)
     nearest = min(NEAREST, len(pivots))
-    triples = np.array(list(combinations(range(nearest), SHARED)), np.int64).reshape(-1, SHARED)
+    shared = min(SHARED, nearest)
 
     def describe(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for column in columns:
@@ -120,11 +166,8 @@ def near_vectors(
 
     describe.__annotations__ = {"columns": Iterator[pa.Array], "return": Iterator[pa.Array]}
     described = usable.withColumn("near", F.arrow_udf(describe, "array<int>")("vector"))
-    if len(pivots) < SHARED:  # fewer vectors than a triple needs: one list for all
-        lists = described.select("key", "group", F.array(F.lit(0), F.lit(0), F.lit(len(pivots))).alias("triple"))
-    else:
-        of = F.array(*[F.array(*[F.col("near")[int(i)] for i in t]) for t in triples])
-        lists = described.select("key", "group", F.explode(of).alias("triple"))
+    of = F.array(*[F.array(*[F.col("near")[i] for i in places]) for places in combinations(range(nearest), shared)])
+    lists = described.select("key", "group", F.explode(of).alias("triple"))
     full = lists.groupBy("group", "triple").agg(F.count("*").alias("n")).where("n > 1")
     blocks = F.ceil(F.col("n") / BLOCK).cast("int")
     own = F.pmod(F.xxhash64("key"), F.col("blocks")).cast("int")
@@ -135,8 +178,9 @@ def near_vectors(
         (F.col("own") > F.col("other")).cast("int").alias("side"),
     )
     meeting = placed.join(described.drop("group"), "key")
-    found = meeting.groupBy("group", "triple", "first", "second").applyInArrow(
-        lambda table: compare(table, threshold), "key long, n long, root long"
+    meeting = meeting.withColumn("last", F.element_at("triple", -1)).withColumn("triple", F.concat_ws(" ", F.col("triple").cast("array<string>")))
+    found = meeting.repartition(*LIST).sortWithinPartitions(*LIST).mapInArrow(
+        lambda batches: compare_sorted(batches, threshold, shared), "key long, n long, root long"
     )
     found = found.checkpoint()
     links = found.groupBy("key").agg(F.sum("n").alias("n_links"))

@@ -194,6 +194,8 @@ def test_near_vectors_match_all_cosines(spark):
     assert (found <= linked.sum(1)).all() and found.sum() >= 0.9 * linked.sum() > 1000
     assert all(got[x[0]].n_links == 0 and got[x[0]].component_id == x[0] for x in odd)
     assert embedding_dedup.near_vectors(frame.limit(0)).count() == 0
+    twins = frame.where("vec_id = 0").union(frame.where("vec_id = 0").withColumn("vec_id", F.lit(7).cast("long")))
+    assert [(r.n_links, r.component_id) for r in embedding_dedup.near_vectors(twins).collect()] == [(1, 0), (1, 0)]
 
 
 def test_bpe_matches_the_library_and_decodes(documents, empty, rows):

@@ -228,7 +228,9 @@ from {_CLEAN}
 """
 
 NODE_PROFILE_SQL = f"""
-select node, count(*) as records, round_even(min(kwh), 2) as min_kwh, round_even(max(kwh), 2) as max_kwh,
+select node, count(*) as records,
+       cast(round_even(cast(min(kwh) as decimal(28, 10)), 2) as double) as min_kwh,
+       cast(round_even(cast(max(kwh) as decimal(28, 10)), 2) as double) as max_kwh,
        round_even(avg(kwh), 2) as mean_kwh, cast(min(ts) as date) as first_date,
        cast(max(ts) as date) as last_date
 from {_CLEAN} group by node

@@ -1,10 +1,11 @@
-"""An interpolated modified Kneser-Ney model of word pairs, counted and applied in Spark.
-
-Words are 56-bit hashes. Tasks sum the pairs of their texts, and the sums meet by
-ranges of the first word. Each range becomes a file of sorted arrays: the contexts,
-and within each context its followers with their counts. A second exchange, by the
-follower, gives every word's count and its number of distinct contexts. To score
-texts, workers memory-map the files and search them; no worker loads the model.
+"""An interpolated modified Kneser-Ney model of word runs, counted and applied in Spark.
+
+Words are 56-bit hashes. Tasks sum the runs of ``order`` words of their texts, and the
+sums meet by ranges of the context, which is all words of a run but the last. Each range
+becomes a file of sorted arrays: the contexts, and within each context its followers with
+their counts. Without its first word, each distinct run then counts once for the next
+shorter runs, which meet in the same way, down to single words. To score texts, workers
+memory-map the files and search them; no worker loads the model.
 """
 
 from __future__ import annotations
@@ -21,33 +22,48 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridcheck.llm.blobs import read_blobs, write_blobs
-from gridcheck.llm.hashing import flat, words
+from gridcheck.llm.hashing import flat, mix, words
 from gridcheck.llm.workers import ship_library
 
 _MASK = np.uint64(2**56 - 1)
 START, END = np.uint64(1), np.uint64(2)  # hashes of words don't take these values in practice
 _FLUSH = 4_000_000  # tokens that a task sums at a time
 RANGE_BYTES = 24 << 20  # text per range of the model
-_MANY = 255  # counts from here on are listed apart, as a pair's count takes one byte
-_HEAD = 9
+_MANY = 255  # counts from here on are listed apart, as a run's count takes one byte
+_HEAD = 8
 
 
-def tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each text's words and an end, the token before each, and where each text begins."""
+def tokens(texts: pa.Array, order: int = 2) -> tuple[list[np.ndarray], np.ndarray]:
+    """Each text's words and an end, with the ``order`` - 1 tokens before each, nearest first; and where each text begins."""
     found = words(*flat(texts))
-    word = np.insert(np.maximum(found.hashes & _MASK, np.uint64(3)), found.first[1:], END)
+    grams = [np.insert(np.maximum(found.hashes & _MASK, np.uint64(3)), found.first[1:], END)]
     first = found.first[:-1] + np.arange(len(texts))
-    before = np.roll(word, 1)
-    before[first] = START
-    return word, before, first
+    while len(grams) < order:
+        grams.append(np.roll(grams[-1], 1))
+        grams[-1][first] = START
+    return grams, first
+
+
+def context(before: list[np.ndarray]) -> np.ndarray:
+    """The hashes of contexts given by their words, nearest first; a single word's is its own."""
+    out = before[0]
+    for word in before[1:]:
+        out = mix(out * np.uint64(0x9E3779B97F4A7C15) + word) & _MASK
+    return out
 
 
-def _sum_pairs(left: np.ndarray, right: np.ndarray, *values: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Sorts by (left, right) and sums the values of equal pairs."""
-    order = np.lexsort((right, left))
-    left, right = left[order], right[order]
+def _sum_grams(grams: list[np.ndarray], *values: np.ndarray) -> tuple[np.ndarray, list[np.ndarray], list[np.ndarray]]:
+    """Sorts runs of words by context and last word and sums the values of equal ones.
+
+    Returns what they are dealt by, which is the context or else the only word, the runs and the sums.
+    """
+    left = context(grams[1:] or grams)
+    if not len(left):
+        return left, grams, list(values)
+    order = np.lexsort((grams[0], left)) if len(grams) > 1 else np.argsort(left)
+    left, right = left[order], grams[0][order]
     new = np.flatnonzero(np.concatenate([[True], (left[1:] != left[:-1]) | (right[1:] != right[:-1])]))
-    return left[new], right[new], *(np.add.reduceat(x[order], new) for x in values)
+    return left[new], [x[order[new]] for x in grams], [np.add.reduceat(x[order], new) for x in values]
 
 
 def _pack(hashes: np.ndarray) -> bytes:
@@ -74,22 +90,48 @@ def _cuts(keys: np.ndarray, ranges: int) -> np.ndarray:
     return np.append(np.searchsorted(keys, bounds), len(keys))
 
 
-def _count(batches: Iterator[pa.RecordBatch], ranges: int) -> Iterator[pa.RecordBatch]:
-    """Sums the pairs of a task and deals them to the ranges of the first word."""
+def _encode(grams: list[np.ndarray], values: list[np.ndarray]) -> bytes:
+    """Packs runs of words, each place with a list of its distinct words, and their two values."""
+    parts = []
+    for word in grams:
+        distinct, at = np.unique(word, return_inverse=True)
+        parts += [_pack(distinct), _numbers(at)]
+    parts += [_numbers(x) for x in values]
+    return np.array([len(parts), *map(len, parts)], "<i8").tobytes() + b"".join(parts)
+
+
+def _decode(data: bytes) -> tuple[list[np.ndarray], list[np.ndarray]]:
+    count = int(np.frombuffer(data, "<i8", 1)[0])
+    ends = np.cumsum(np.frombuffer(data, "<i8", count + 1, 0)[1:]) + 8 * (count + 1)
+    parts = [data[a:b] for a, b in zip([8 * (count + 1), *ends], ends, strict=False)]
+    grams = [_unpack(parts[k])[_from_numbers(parts[k + 1])] for k in range(0, count - 2, 2)]
+    return grams, [_from_numbers(x) for x in parts[-2:]]
+
+
+def _gather(table: pa.Table) -> tuple[np.ndarray, list[np.ndarray], list[np.ndarray]]:
+    """Sums all runs of one range."""
+    grams, values = zip(*[_decode(x.as_py()) for x in table["grams"]], strict=True)
+    return _sum_grams([np.concatenate(x) for x in zip(*grams, strict=True)], *[np.concatenate(x) for x in zip(*values, strict=True)])
+
+
+def _deal(left: np.ndarray, grams: list[np.ndarray], values: list[np.ndarray], ranges: int) -> pa.RecordBatch:
+    """Sorted runs as one row for each range."""
+    cuts = _cuts(left, ranges)
+    rows = [_encode([x[a:b] for x in grams], [x[a:b] for x in values]) for a, b in zip(cuts, cuts[1:], strict=False)]
+    return pa.record_batch({"range": np.arange(ranges), "grams": pa.array(rows, pa.binary())})
+
+
+def _count(batches: Iterator[pa.RecordBatch], ranges: int, order: int) -> Iterator[pa.RecordBatch]:
+    """Sums the runs of a task and deals them to the ranges of their contexts."""
     held, size = [], 0
 
     def flush() -> pa.RecordBatch:
-        word, before = (np.concatenate(x) for x in zip(*held, strict=True))
-        left, right, count = _sum_pairs(before, word, np.ones(len(word), np.int64))
-        rows = []
-        for k, (a, b) in enumerate(zip(cuts := _cuts(left, ranges), cuts[1:], strict=False)):
-            contexts, runs = np.unique(left[a:b], return_counts=True)
-            rows.append((k, _pack(contexts), _numbers(runs), _pack(right[a:b]), _numbers(count[a:b])))
-        return pa.record_batch([pa.array(x) for x in zip(*rows, strict=True)], ["range", "contexts", "runs", "words", "counts"])
+        left, grams, (count,) = _sum_grams([np.concatenate(x) for x in zip(*held, strict=True)], np.ones(size, np.int64))
+        return _deal(left, grams, [count, count], ranges)
 
     for batch in batches:
         for at in range(0, len(batch), 1000):
-            held.append(tokens(batch.column(0).slice(at, 1000))[:2])
+            held.append(tokens(batch.column(0).slice(at, 1000), order)[0])
             size += len(held[-1][0])
             if size >= _FLUSH:
                 yield flush()
@@ -99,29 +141,29 @@ def _count(batches: Iterator[pa.RecordBatch], ranges: int) -> Iterator[pa.Record
 
 
 def _merge(table: pa.Table) -> pa.Table:
-    """One range of the model as a file: header, contexts and followers, then each follower's sums."""
-    rows = table.to_pylist()
-    left = np.concatenate([np.repeat(_unpack(x["contexts"]), _from_numbers(x["runs"])) for x in rows])
-    right = np.concatenate([_unpack(x["words"]) for x in rows])
-    left, right, count = _sum_pairs(left, right, np.concatenate([_from_numbers(x["counts"]) for x in rows]))
-    prints = (right >> np.uint64(24)).astype("<u4")
+    """One range of the model as a file: header, contexts and followers, then the next shorter runs."""
+    left, grams, (count, uses) = _gather(table)
+    prints = (grams[0] >> np.uint64(24)).astype("<u4")
     contexts, start = np.unique(left, return_index=True)
     sums = [np.add.reduceat(x, start) if len(start) else start for x in (count, (count == 1) * 1, (count == 2) * 1)]
-    many = np.flatnonzero(count >= _MANY)
-    followers, _, contexts_of, total = _sum_pairs(right, np.zeros_like(right), np.ones_like(count), count)
-    tail = [_pack(followers), _numbers(contexts_of), _numbers(total)]
-    head = [len(contexts), len(right), *(int((count == k).sum()) for k in (1, 2, 3, 4)), len(tail[0]), len(tail[1]), len(many)]
-    numbers = [np.append(start, len(left)), *sums, many, count[many], prints]
+    several, many = np.flatnonzero(sums[0] > 1), np.flatnonzero(count >= _MANY)
+    head = [len(contexts), len(count), *(int((count == k).sum()) for k in (1, 2, 3, 4)), len(several), len(many)]
+    numbers = [np.append(start, len(left)), several, *(x[several] for x in sums), many, count[many], prints]
     body = [contexts, *(x.astype("<u4") for x in numbers), np.minimum(count, _MANY).astype(np.uint8)]
-    blob = b"".join([np.array(head, "<i8").tobytes(), *(x.tobytes() for x in body), *tail])
-    return pa.table({"range": pa.array([rows[0]["range"]], pa.int64()), "blob": pa.array([blob], pa.binary())})
+    shorter = _sum_grams(grams[:-1], np.ones_like(count), uses)[1:]
+    blob = b"".join([np.array(head, "<i8").tobytes(), *(x.tobytes() for x in body), _encode(*shorter)])
+    return pa.table({"range": table["range"][:1], "blob": pa.array([blob], pa.binary())})
 
 
 class Range(NamedTuple):
-    """The arrays of one file of the model, and its raw tail."""
+    """The arrays of one file of the model, and its raw tail.
+
+    Sums are kept of the contexts listed in ``several``; all others have one follower, seen once.
+    """
 
     contexts: np.ndarray
     start: np.ndarray
+    several: np.ndarray
     total: np.ndarray
     ones: np.ndarray
     twos: np.ndarray
@@ -136,8 +178,8 @@ class Range(NamedTuple):
 def _open(data: np.ndarray) -> Range:
     head = data[: 8 * _HEAD].view("<i8")
     at, out = 8 * _HEAD, []
-    n, pairs, many = int(head[0]), int(head[1]), int(head[8])
-    sizes = [("<u8", n), *(("<u4", x) for x in (n + 1, n, n, n, many, many, pairs)), ("u1", pairs)]
+    n, runs, several, many = (int(head[k]) for k in (0, 1, 6, 7))
+    sizes = [("<u8", n), *(("<u4", x) for x in (n + 1, several, several, several, several, many, many, runs)), ("u1", runs)]
     for kind, size in sizes:
         width = np.dtype(kind).itemsize * size
         out.append(data[at : at + width].view(kind))
@@ -145,44 +187,38 @@ def _open(data: np.ndarray) -> Range:
     return Range(*out, head, data[at:-1])
 
 
-def _followers(batches: Iterator[pa.RecordBatch], ranges: int) -> Iterator[pa.RecordBatch]:
-    """Deals the sums of each file's followers to the ranges of the follower."""
+def _shorter(batches: Iterator[pa.RecordBatch], ranges: int) -> Iterator[pa.RecordBatch]:
+    """Deals the next shorter runs of each file to the ranges of their own contexts."""
     for batch in batches:
         for content in batch.column(0):
-            part = _open(np.frombuffer(content.as_buffer(), np.uint8))
-            tail, a, b = part.tail.tobytes(), int(part.head[6]), int(part.head[7])
-            word, contexts, total = _unpack(tail[:a]), _from_numbers(tail[a : a + b]), _from_numbers(tail[a + b :])
-            cuts = _cuts(word, ranges)
-            rows = [(k, _pack(word[i:j]), _numbers(contexts[i:j]), _numbers(total[i:j]), part.head[2:6].tolist() if k == 0 else [0] * 4) for k, (i, j) in enumerate(zip(cuts, cuts[1:], strict=False))]
-            yield pa.record_batch([pa.array(x) for x in zip(*rows, strict=True)], ["range", "words", "contexts", "counts", "pairs"])
+            grams, values = _decode(_open(np.frombuffer(content.as_buffer(), np.uint8)).tail.tobytes())
+            yield _deal(context(grams[1:] or grams), grams, values, ranges)
 
 
 def _merge_words(table: pa.Table) -> pa.Table:
     """One range of words as a file of sorted hashes with their counts and numbers of contexts."""
-    rows = table.to_pylist()
-    word = np.concatenate([_unpack(x["words"]) for x in rows])
-    values = [np.concatenate([_from_numbers(x[name]) for x in rows]) for name in ("contexts", "counts")]
-    word, _, contexts, count = _sum_pairs(word, np.zeros_like(word), *values) if len(word) else (word, word, *values)
+    word, _, (contexts, count) = _gather(table)
     levels = [int((contexts == k).sum()) for k in (1, 2, 3, 4)]
-    pairs = np.sum([x["pairs"] for x in rows], 0).tolist()
-    head = np.array([len(word), count.sum(), contexts.sum(), *levels, *pairs], "<i8")
+    head = np.array([len(word), count.sum(), contexts.sum(), *levels], "<i8")
     blob = b"".join([head.tobytes(), word.tobytes(), count.astype("<i8").tobytes(), contexts.astype("<i8").tobytes()])
-    return pa.table({"range": pa.array([rows[0]["range"]], pa.int64()), "blob": pa.array([blob], pa.binary())})
+    return pa.table({"range": table["range"][:1], "blob": pa.array([blob], pa.binary())})
 
 
-def train(documents: DataFrame, store: str, text: str = "text") -> str:
-    """Counts all texts and writes the model below ``store``, a new folder on shared storage."""
-    ship_library(documents.sparkSession)
+def train(documents: DataFrame, store: str, text: str = "text", order: int = 3) -> str:
+    """Counts runs of up to ``order`` words, two at least, and writes the model below ``store``, a new folder on shared storage."""
+    if order < 2:
+        raise ValueError("order must be 2 or more")
+    spark = documents.sparkSession
+    ship_library(spark)
     rows = documents.select(F.coalesce(F.col(text), F.lit("")).alias("text"))
     ranges = max(1, -(-(rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // RANGE_BYTES))
-    kind = "range long, contexts binary, runs binary, words binary, counts binary"
-    counted = rows.mapInArrow(lambda x: _count(x, ranges), kind)
-    write_blobs(counted.groupBy("range").applyInArrow(_merge, "range long, blob binary"), f"{store}/pairs", "\n", by="range")
-    files = read_blobs(documents.sparkSession, f"{store}/pairs").select("content")
-    kind = "range long, words binary, contexts binary, counts binary, pairs array<long>"
-    followers = files.mapInArrow(lambda x: _followers(x, ranges), kind)
-    merged = followers.groupBy("range").applyInArrow(_merge_words, "range long, blob binary")
-    write_blobs(merged, f"{store}/words", "\n", by="range")
+    kind = "range long, grams binary"
+    counted = rows.mapInArrow(lambda x: _count(x, ranges, order), kind)
+    for size in range(order, 1, -1):
+        write_blobs(counted.groupBy("range").applyInArrow(_merge, "range long, blob binary"), f"{store}/runs{size}", "\n", by="range")
+        files = read_blobs(spark, f"{store}/runs{size}").select("content")
+        counted = files.mapInArrow(lambda x: _shorter(x, ranges), kind)
+    write_blobs(counted.groupBy("range").applyInArrow(_merge_words, "range long, blob binary"), f"{store}/words", "\n", by="range")
     return store
 
 
@@ -199,16 +235,19 @@ class Model:
 
     def __init__(self, folder: str):
         order = lambda name: sorted(glob.glob(f"{folder}/{name}/range=*/part-*"), key=lambda x: int(x.split("range=")[1].split("/")[0]))
-        self.pairs = [_open(np.memmap(x, np.uint8, "r")) for x in order("pairs")]
+        self.runs, self.high = {}, {}
+        for size in sorted(int(x.rsplit("runs", 1)[1]) for x in glob.glob(f"{folder}/runs*")):
+            self.runs[size] = [_open(np.memmap(x, np.uint8, "r")) for x in order(f"runs{size}")]
+            self.high[size] = _discounts(np.sum([x.head[2:6] for x in self.runs[size]] or [np.zeros(4)], 0))
         self.words, heads = [], []
         for file in order("words"):
             data = np.memmap(file, np.uint8, "r")[:-1].view("<i8")
-            heads.append(data[:11])
+            heads.append(data[:7])
             n = int(data[0])
-            self.words.append((data[11 : 11 + n].view("<u8"), data[11 + n : 11 + 2 * n], data[11 + 2 * n :]))
-        total = np.sum(heads, 0) if heads else np.zeros(11, np.int64)
+            self.words.append((data[7 : 7 + n].view("<u8"), data[7 + n : 7 + 2 * n], data[7 + 2 * n :]))
+        total = np.sum(heads, 0) if heads else np.zeros(7, np.int64)
         self.vocabulary, self.tokens, self.types = (int(x) for x in total[:3])
-        self.low, self.high = _discounts(total[3:7]), _discounts(total[7:11])
+        self.low = _discounts(total[3:7])
         spread = total[3:6] @ self.low[1:] + (self.vocabulary - total[3:6].sum()) * self.low[3]
         self.floor = (spread / self.types if self.types else 1.0) / (self.vocabulary + 1)
 
@@ -223,11 +262,11 @@ class Model:
                 count[a:b], contexts[a:b] = counts[at] * same, kinds[at] * same
         return count, contexts
 
-    def probability(self, before: np.ndarray, word: np.ndarray, lower: np.ndarray) -> np.ndarray:
-        """Interpolates pairs, sorted by their first word, with the lower order's probabilities."""
-        out = lower.copy()
-        cuts = _cuts(before, max(1, len(self.pairs)))
-        for part, a, b in zip(self.pairs, cuts, cuts[1:], strict=False):
+    def probability(self, before: np.ndarray, word: np.ndarray, lower: np.ndarray, size: int = 2) -> np.ndarray:
+        """Interpolates runs of ``size`` words, sorted by their context, with the lower order's probabilities."""
+        out, high_of = lower.copy(), self.high[size]
+        cuts = _cuts(before, max(1, len(self.runs[size])))
+        for part, a, b in zip(self.runs[size], cuts, cuts[1:], strict=False):
             if a == b or not len(part.contexts):
                 continue
             at = np.minimum(np.searchsorted(part.contexts, before[a:b]), len(part.contexts) - 1)
@@ -247,29 +286,37 @@ class Model:
             large = np.flatnonzero(count == _MANY)
             count[large] = part.many_counts[np.searchsorted(part.many, place[large])]
             count *= found
-            total, ones, twos = (x[at].astype(float) for x in (part.total, part.ones, part.twos))
-            share = ones * self.high[1] + twos * self.high[2] + (kinds - ones - twos) * self.high[3]
-            held = np.maximum(count - self.high[np.minimum(count, 3)], 0)
+            total, ones, twos = np.ones(len(own)), np.ones(len(own)), np.zeros(len(own))
+            if len(part.several):
+                listed = np.minimum(np.searchsorted(part.several, at), len(part.several) - 1)
+                more = part.several[listed] == at
+                for sums, values in ((total, part.total), (ones, part.ones), (twos, part.twos)):
+                    sums[more] = values[listed[more]]
+            share = ones * high_of[1] + twos * high_of[2] + (kinds - ones - twos) * high_of[3]
+            held = np.maximum(count - high_of[np.minimum(count, 3)], 0)
             out[a + own] = (held + share * lower[a + own]) / total
         return out
 
     def score(self, texts: pa.Array) -> dict[str, np.ndarray]:
         """Per text: tokens, known tokens, and the log10 probabilities by word counts and by the model."""
-        word, before, first = tokens(texts)
+        grams, first = tokens(texts, max(self.runs, default=1))
+        word = grams[0]
         unique, where = np.unique(word, return_inverse=True)
         count, contexts = self.look_up(unique)
         base = np.log10((count + 0.1) / (self.tokens + 0.1 * (self.vocabulary + 1)))
         lower = np.maximum(contexts - self.low[np.minimum(contexts, 3)], 0) / max(self.types, 1) + self.floor
-        order = np.lexsort((word, before))
-        full = np.empty(len(word))
-        full[order] = np.log10(self.probability(before[order], word[order], lower[where[order]]))
+        full = lower[where]
+        for size in self.runs:
+            before = context(grams[1:size])
+            order = np.lexsort((word, before))
+            full[order] = self.probability(before[order], word[order], full[order], size)
         add = lambda x: np.add.reduceat(x, first)
         return {
             "n_tokens": np.diff(first, append=len(word)),
             "n_known": add((count[where] > 0).astype(np.int64)),
             "train_tokens": np.full(len(first), self.tokens),
             "base_score": add(base[where]),
-            "score": add(full),
+            "score": add(np.log10(full)),
         }
 
 

@@ -111,7 +111,7 @@ def near_duplicate_documents(spark: SparkSession, base: str) -> DataFrame:
 
 
 def language_model_scores(spark: SparkSession, base: str) -> DataFrame:
-    """Scores all documents with a model of word pairs learnt from nine tenths of them."""
+    """Scores all documents with a model of three-word runs learnt from nine tenths of them."""
     documents = read_table(spark, base, "documents").select("doc_id", "text")
     held_out = _part("doc_id", 10) == 0
     store = kneser_ney.train(documents.where(~held_out), run_dir(spark, "kneser_ney"))

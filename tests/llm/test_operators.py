@@ -258,3 +258,28 @@ def test_model_is_a_distribution_and_beats_word_counts(spark, documents, empty):
     assert kneser_ney.score(documents, store).where("score < 0").count() == documents.count()
     nothing = kneser_ney.train(empty, run_dir(spark, "lm"))
     assert kneser_ney.score(documents.limit(2), nothing).where("train_tokens = 0").count() == 2
+
+
+def test_model_uses_two_words_of_context(spark):
+    # The third word of each triple follows from the first two together, not from the second alone.
+    pick = random.Random(7)
+    sentence = lambda: " ".join(f"{a} {b} {a}{b}" for a, b in (pick.choices("abcdef", k=2) for _ in range(40)))
+    frame = spark.createDataFrame([(k, sentence()) for k in range(80)], "doc_id long, text string")
+    stores = [kneser_ney.train(frame.where("doc_id < 60"), run_dir(spark, "lm"), order=k) for k in (2, 3, 4)]
+    default = kneser_ney.train(frame.where("doc_id < 60"), run_dir(spark, "lm"))
+    pairs, triples, longer, usual = ([r.score for r in kneser_ney.score(frame.where("doc_id >= 60"), x).orderBy("doc_id").collect()] for x in [*stores, default])
+    assert usual == triples and all(b > a + 20 for a, b in zip(pairs, triples, strict=True)) and max(longer) < 0
+    model = kneser_ney.Model(default.removeprefix("file://").removeprefix("file:"))
+    texts = [r.text.split() for r in frame.where("doc_id < 60").collect()]
+    grams = {(*x,) for t in texts for x in zip(["<s>", "<s>", *t], ["<s>", *t], [*t, "</s>"])}
+    assert sum(int(x.head[1]) for x in model.runs[3]) == len(grams)
+    # A pair counts once for each distinct word before it.
+    assert sum(int(x.head[2]) for x in model.runs[2]) == sum(n == 1 for n in collections.Counter(x[1:] for x in grams).values())
+    known = np.sort(np.concatenate([x[0] for x in model.words]))
+    kinds = model.look_up(known)[1]
+    lower = np.append(np.maximum(kinds - model.low[np.minimum(kinds, 3)], 0) / model.types + model.floor, model.floor)
+    some = np.append(known, np.uint64(2**55 + 1))
+    a, b = (hashing.words(*hashing.flat(kneser_ney.pa.array([x]))).hashes & np.uint64(2**56 - 1) for x in "ab")
+    pair = model.probability(np.full(len(some), b[0]), some, lower)
+    triple = model.probability(np.full(len(some), kneser_ney.context([b, a])[0]), some, pair, 3)
+    assert triple.sum() == pytest.approx(1) and abs(triple - pair).max() > 0.1

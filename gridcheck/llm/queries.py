@@ -44,8 +44,8 @@ def token_shard_digests(spark: SparkSession, base: str) -> DataFrame:
 
 
 def document_quality(spark: SparkSession, base: str) -> DataFrame:
-    """Measures all documents and rejects those that a host's repeated lines make up."""
-    return text_quality.quality_rules(read_table(spark, base, "documents"), run_dir(spark, "text_quality"))
+    """Takes each host's repeated lines out of all documents; returns measures, verdict and a count of what is left."""
+    return text_quality.quality_rules(read_table(spark, base, "documents"), run_dir(spark, "text_quality")).drop("text")
 
 
 def shared_lines_removed(spark: SparkSession, base: str) -> DataFrame:

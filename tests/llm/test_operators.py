@@ -283,3 +283,15 @@ def test_model_uses_two_words_of_context(spark):
     pair = model.probability(np.full(len(some), b[0]), some, lower)
     triple = model.probability(np.full(len(some), kneser_ney.context([b, a])[0]), some, pair, 3)
     assert triple.sum() == pytest.approx(1) and abs(triple - pair).max() > 0.1
+
+
+def test_repeated_lines_of_a_host_leave_its_texts(spark, documents, rows):
+    key = lambda x: " ".join(WORD.findall(_key(x)))
+    count = collections.Counter((h, k) for _, t, _, h, *_ in rows for k in {key(x) for x in (t or "").split("\n")} if k)
+    got = text_quality.quality_rules(documents, run_dir(spark, "q"), max_documents=3).collect()
+    for r in got:
+        _, text, _, host, *_ = rows[r.doc_id]
+        left = None if text is None else "\n".join(x for x in text.split("\n") if count[host, key(x)] <= 3)
+        assert (r.text, r.n_left_words) == (left, len(WORD.findall(left or "")))
+    assert len(got) == len(rows) and sum(COMMON.upper() in (x[1] or "") for x in rows) == 12
+    assert not any(COMMON.upper() in (r.text or "") for r in got)

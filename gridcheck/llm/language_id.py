@@ -2,8 +2,8 @@
 
 A text is a vector of hashed byte pairs and triples. One linear support vector
 machine per family chooses the family; within it, one machine per language
-separates close relatives. Training reads a bounded sample of labelled texts;
-scoring reads every text whole.
+separates close relatives. Training reads a bounded sample of the texts of each
+language; scoring reads every text whole.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridcheck.llm.rows import hashed_sample, whole_row, with_results
+from gridcheck.llm.rows import whole_row, with_results
 from gridcheck.llm.workers import ship_library
 
 #: Families of common language codes; any other code is a family of its own.
@@ -28,7 +28,7 @@ FAMILIES = {
 }
 _FAMILY = {code: family for family, codes in FAMILIES.items() for code in codes}
 BITS = 13
-SAMPLE = 3000  # labelled texts that training reads, give or take the chance of their hashes
+LABEL_ROWS = 750  # texts of each language that training reads, give or take the chance of their hashes; all if there are fewer
 SAMPLE_CHARS = 4000  # and of each its first characters; scoring has no such limit
 _STEP = 1 << 20
 
@@ -96,14 +96,22 @@ class LanguageModel(NamedTuple):
         return self.languages[family][top], float(sure(margins[: len(self.families)], best) * sure(own, top))
 
 
-def train(labelled: DataFrame, text: str = "text", lang: str = "lang", key: str = "doc_id", sample: int = SAMPLE) -> LanguageModel:
-    """Fits the machines on about ``sample`` labelled texts, chosen by the hash of their key.
+def label_sample(labelled: DataFrame, text: str, lang: str, key: str, label_rows: int) -> DataFrame:
+    """About ``label_rows`` texts with a letter of each language, chosen by the hash of their key; all if there are no more."""
+    usable = labelled.select(F.col(key).alias("_key"), F.col(text).alias("_text"), F.col(lang).alias("_lang"))
+    usable = usable.where(F.col("_text").rlike(r"\p{L}") & F.col("_lang").isNotNull())
+    counts = usable.groupBy("_lang").agg(F.count("*").alias("_n"))
+    place = F.pmod(F.xxhash64("_key"), F.lit(2**31))
+    return usable.join(F.broadcast(counts), "_lang").where(place < label_rows * 2.0**31 / F.col("_n")).select("_text", "_lang")
 
-    Rows without a text or label are passed over. Without any labelled text the
+
+def train(labelled: DataFrame, text: str = "text", lang: str = "lang", key: str = "doc_id", label_rows: int = LABEL_ROWS) -> LanguageModel:
+    """Fits the machines on about ``label_rows`` texts of each language, so that rare ones are learnt too.
+
+    Rows without a letter or label are passed over. Without any labelled text the
     model knows no language and predicts ``und``.
     """
-    usable = labelled.where(F.col(text).isNotNull() & F.col(lang).isNotNull())
-    picked = hashed_sample(usable, key, sample).select(F.substring(text, 1, SAMPLE_CHARS), lang).collect()
+    picked = label_sample(labelled, text, lang, key, label_rows).select(F.substring("_text", 1, SAMPLE_CHARS), "_lang").collect()
     found = [row for row in picked if any(map(str.isalpha, row[0]))]
     if not found:
         return LanguageModel([], {}, np.zeros(((1 << BITS) + 1, 0), np.float32))

@@ -295,3 +295,15 @@ def test_repeated_lines_of_a_host_leave_its_texts(spark, documents, rows):
         assert (r.text, r.n_left_words) == (left, len(WORD.findall(left or "")))
     assert len(got) == len(rows) and sum(COMMON.upper() in (x[1] or "") for x in rows) == 12
     assert not any(COMMON.upper() in (r.text or "") for r in got)
+
+
+def test_rare_languages_are_learnt(spark):
+    rows = spark.range(40_000).select(
+        F.col("id").alias("doc_id"),
+        F.when(F.col("id") % 10_000 == 7, "talo ja hyvä yö").otherwise("the house and a good night").alias("text"),
+        F.when(F.col("id") % 10_000 == 7, "fi").otherwise("en").alias("lang"),
+    )
+    model = language_id.train(rows)
+    assert model.predict("hyvä talo")[0] == "fi" and model.predict("good house")[0] == "en"
+    sizes = language_id.label_sample(rows, "text", "lang", "doc_id", 750).groupBy("_lang").count().collect()
+    assert {r._lang: r["count"] if r._lang == "fi" else 600 < r["count"] < 900 for r in sizes} == {"fi": 4, "en": True}

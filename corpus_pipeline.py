@@ -37,10 +37,10 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps every document and repeats some, so that small languages and sources gain weight."""
+    """Keeps every document and repeats those of kinds, languages and sources below their target, up to four times in all."""
     levels = {"kind": mixing.kind_of_text("text"), "lang": F.col("lang"), "source": F.col("source")}
     weights = {("prose",): 4.0, ("table",): 1.0}
-    return mixing.mix_sources(docs, levels, weights, extra_share=0.1, min_epochs=1, max_epochs=2).select(*COLUMNS)
+    return mixing.mix_sources(docs, levels, weights, extra_share=None, min_epochs=1, max_epochs=4).select(*COLUMNS)
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -307,3 +307,17 @@ def test_rare_languages_are_learnt(spark):
     assert model.predict("hyvä talo")[0] == "fi" and model.predict("good house")[0] == "en"
     sizes = language_id.label_sample(rows, "text", "lang", "doc_id", 750).groupBy("_lang").count().collect()
     assert {r._lang: r["count"] if r._lang == "fi" else 600 < r["count"] < 900 for r in sizes} == {"fi": 4, "en": True}
+
+
+def test_only_sources_below_target_are_repeated(spark):
+    sizes = {"a": 400, "b": 200, "c": 150, "d": 250}
+    rows = [(1000 * k + i, x, "w") for k, (x, n) in enumerate(sizes.items()) for i in range(n)]
+    frame = spark.createDataFrame(rows, "doc_id long, source string, text string")
+    levels = {"source": F.col("source")}
+    shares = lambda x: {r.source: r["count"] for r in x.groupBy("source").count().collect()}
+    fixed = mixing.mix_sources(frame, levels, extra_share=0.2, min_epochs=1)
+    assert shares(fixed) == {"a": 400, "b": 267, "c": 267, "d": 267}
+    fitted = shares(mixing.mix_sources(frame, levels, extra_share=None, min_epochs=1))
+    assert fitted["a"] == 400 and all(399 <= n <= 401 for n in fitted.values())
+    weighted = shares(mixing.mix_sources(frame, levels, {("a",): 2.0}, extra_share=None, min_epochs=1))
+    assert weighted["d"] == 250 and abs(weighted["a"] - 500) <= 1 and abs(weighted["b"] - 250) <= 1

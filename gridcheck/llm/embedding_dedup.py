@@ -1,7 +1,7 @@
-"""Near-duplicate vectors by the order of their nearest reference points.
+"""Near-duplicate vectors by the set of their nearest reference points.
 
 A bounded sample of far-apart vectors serves as pivots. Each vector is described
-by its nearest pivots; vectors that share at least three of them meet in the
+by its nearest pivots, in no order; vectors that share at least three of them meet in the
 posting list of such a triple, where their cosine decides. Lists are cut into
 blocks that are compared pair by pair, so no task holds a whole list, and of each
 block only counts and a spanning set of links are passed on, never all pairs.

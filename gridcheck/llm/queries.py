@@ -14,16 +14,20 @@ from pyspark.sql import functions as F
 from gridcheck.llm import (
     byte_bpe,
     embedding_dedup,
+    hard_negatives,
     kneser_ney,
     language_id,
     line_dedup,
     mixing,
     shingle_join,
     text_quality,
+    token_alignment,
+    token_counts,
     token_shards,
     warc,
 )
-from gridcheck.session import read_table, run_dir
+from gridcheck.llm.rows import stored
+from gridcheck.session import read_table, run_dir, shared_dir
 
 
 def _tokenizer(file: str) -> str:
@@ -116,3 +120,35 @@ def language_model_scores(spark: SparkSession, base: str) -> DataFrame:
     held_out = _part("doc_id", 10) == 0
     store = kneser_ney.train(documents.where(~held_out), run_dir(spark, "kneser_ney"))
     return kneser_ney.score(documents, store, extra={"held_out": held_out})
+
+
+def aligned_tokenizers(spark: SparkSession, base: str) -> DataFrame:
+    """Aligns the tokens that two tokenizers make of all documents and tells how usual each document's links are."""
+    documents = read_table(spark, base, "documents")
+    summary = token_alignment.summarise_alignment(
+        documents, _tokenizer("byte_bpe_50k.json"), _tokenizer("piece_bpe_32k.model")
+    )
+    summary = stored(summary, f"{run_dir(spark, 'token_alignment')}/summary")
+    return token_alignment.link_statistics(summary, token_alignment.count_links(summary))
+
+
+def mined_negatives(spark: SparkSession, base: str) -> DataFrame:
+    """Mines hard negatives for every hundredth vector among all of them.
+
+    Labels are noisy on purpose: every seventh vector takes the next label.
+    Components are whole numbers, so that scores are exact.
+    """
+    shared_dir(spark)
+    vectors = read_table(spark, base, "embeddings").select(
+        "vec_id",
+        F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label")).alias("label"),
+        F.transform("embedding", lambda x: F.floor(x.cast("double") * 256).cast("double")).alias("embedding"),
+    )
+    found = hard_negatives.hard_negatives(vectors, F.col("vec_id") % 100 == 0)
+    return found.withColumns({name: F.col(name).cast("long") for name in ("positive_score", "negative_score")})
+
+
+def document_token_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Counts the tokens of all documents and marks those beyond a context of 2,048 tokens."""
+    documents = read_table(spark, base, "documents").select("doc_id", "text")
+    return token_counts.with_token_counts(documents, _tokenizer("word_bpe_49k.json")).drop("text")

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from gridcheck.llm.byte_bpe import PATTERN
 from gridcheck.llm.workers import ship_library
 
-BATCH_BYTES = 8 << 20  # characters of text that are aligned together
+BATCH_CHARACTERS = 2 << 20  # characters of text that are aligned together
 STRETCH = 1024  # tokens that one place of the state vector passes at most
 LINE = 50  # words that are encoded as one text
 #: A space and the run up to the next space that follows a character other than
@@ -217,12 +217,12 @@ def _vocabularies(a_file: str, b_file: str) -> list[Vocabulary]:
 
 
 def _parts(column: pa.Array) -> Iterator[list[str]]:
-    """Whole texts of about ``BATCH_BYTES`` characters together."""
+    """Whole texts of about ``BATCH_CHARACTERS`` characters together."""
     part, held = [], 0
     for text in column:
         part.append(text.as_py() or "")
         held += len(part[-1])
-        if held > BATCH_BYTES:
+        if held > BATCH_CHARACTERS:
             yield part
             part, held = [], 0
     if part:

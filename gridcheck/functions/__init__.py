@@ -4,6 +4,7 @@ Everything here builds a built-in Spark ``Column``; nothing runs Python per row.
 """
 
 from gridcheck.functions.parsing import (
+    DAY_FIRST_FORMAT,
     NULL_MARKERS,
     decimal_comma_number,
     day_first_timestamp,
@@ -13,6 +14,7 @@ from gridcheck.functions.parsing import (
     iso_wall_clock,
     nan_to_null,
     strip_cr,
+    wall_clock_timestamp,
 )
 from gridcheck.functions.time import (
     DAY_US,
@@ -26,6 +28,7 @@ from gridcheck.functions.time import (
 )
 
 __all__ = [
+    "DAY_FIRST_FORMAT",
     "NULL_MARKERS",
     "decimal_comma_number",
     "day_first_timestamp",
@@ -35,6 +38,7 @@ __all__ = [
     "iso_wall_clock",
     "nan_to_null",
     "strip_cr",
+    "wall_clock_timestamp",
     "HOUR_US",
     "DAY_US",
     "day_bucket",

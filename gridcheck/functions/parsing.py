@@ -5,6 +5,7 @@ whole-stage code generation.
 """
 
 import re
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -12,15 +13,13 @@ from pyspark.sql import functions as F
 # Tokens that meter files use for "no value" in the energy field.
 NULL_MARKERS = ["", "n/a", "NA", "N/A", "NaN", "null"]
 
-# Day-first meter timestamps: d.M.yyyy, d.M.yyyy H:mm or d.M.yyyy H:mm:ss,
-# day, month and hour with one or two digits.
-DAY_FIRST_PATTERN = r"^(\d{1,2})\.(\d{1,2})\.(\d{4})(?: (\d{1,2}):(\d{2})(?::(\d{2}))?)?$"
-
-# The same three layouts as a Spark datetime pattern with optional parts.
+# Day-first meter timestamps: d.M.yyyy, d.M.yyyy H:mm or d.M.yyyy H:mm:ss, as a
+# Spark datetime pattern with optional parts.
 DAY_FIRST_FORMAT = "d.M.yyyy[ H:mm[:ss]]"
 
 # A plain decimal number with optional sign, once the decimal comma is a point.
-PLAIN_NUMBER_PATTERN = r"^[+-]?(\d+(\.\d*)?|\.\d+)$"
+# It ends with \z, as $ would also accept a line break behind the number.
+PLAIN_NUMBER_PATTERN = r"^[+-]?(\d+(\.\d*)?|\.\d+)\z"
 
 # Trailing zone designator of an ISO 8601 time: Z or +hh:mm / -hh:mm.
 ZONE_DESIGNATOR_PATTERN = r"(Z|[+-]\d{2}:\d{2})$"
@@ -41,17 +40,36 @@ def strip_cr(c: Column | str) -> Column:
     return F.regexp_replace(_col(c), r"\r\z", "")
 
 
-def day_first_timestamp(c: Column | str) -> Column:
-    """Parses a day-first meter timestamp to ``timestamp_ntz``; null when invalid.
+def timestamp_shape(layout: str) -> str:
+    """The regular expression of a datetime pattern made of numbers.
 
-    One regular expression checks the shape (one or two digits for day, month
-    and hour, four for the year); Spark's strict datetime parser then rejects
-    impossible dates such as 31.04. or hour 24. The parse runs in the session
-    zone, which every job pins to UTC, so the wall clock is kept.
+    One letter takes one or two digits, more letters take exactly that many. Parts
+    in brackets are optional, and text in single quotes stands for itself.
+    """
+
+    def shape(part: re.Match) -> str:
+        if part["field"]:
+            return r"\d{1,2}" if len(part["field"]) == 1 else rf"\d{{{len(part['field'])}}}"
+        return {"[": "(?:", "]": ")?"}.get(part[0]) or re.escape(part[0].strip("'"))
+
+    return "^" + re.sub(r"(?P<field>([A-Za-z])\2*)|'[^']*'|.", shape, layout) + r"\z"
+
+
+def wall_clock_timestamp(c: Column | str, layouts: Sequence[str] = (DAY_FIRST_FORMAT,)) -> Column:
+    """Parses a time written in one of ``layouts`` to ``timestamp_ntz``; null when none fits.
+
+    A regular expression checks the number of digits; Spark's strict datetime
+    parser then rejects impossible dates such as 31.04. or hour 24. The parse runs
+    in the session zone, which every job pins to UTC, so the wall clock is kept.
     """
     s = _col(c)
-    parsed = F.try_to_timestamp(s, F.lit(DAY_FIRST_FORMAT)).cast("timestamp_ntz")
-    return F.when(s.rlike(DAY_FIRST_PATTERN), parsed)
+    parsed = [F.when(s.rlike(timestamp_shape(x)), F.try_to_timestamp(s, F.lit(x)).cast("timestamp_ntz")) for x in layouts]
+    return F.coalesce(*parsed)
+
+
+def day_first_timestamp(c: Column | str) -> Column:
+    """Parses a time as meter files write it: day first, with or without a clock time."""
+    return wall_clock_timestamp(c)
 
 
 def is_null_marker(c: Column | str) -> Column:

@@ -54,7 +54,7 @@ def _run(stream: DataFrame, root: str, handler, mode: str = "append") -> None:
 
 
 def _committed(log: CommitLog, batch_id: int) -> bool:
-    return any(int(r["batch"]) == batch_id for r in log.records())
+    return log.at(batch_id) is not None
 
 
 def _latest_table(spark: SparkSession, log: CommitLog, schema: str) -> DataFrame:

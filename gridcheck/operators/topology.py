@@ -1,8 +1,7 @@
-"""Grid topology: coverage checks, feeder depth, islands and downstream load.
+"""Grid topology: coverage checks, feeder depth and islands.
 
 The graph is held as DataFrames of vertices and undirected edges. Breadth-first
-search and connected components run as iterative joins, one level per
-iteration; every iteration is checkpointed to the shared checkpoint folder so
+search runs as iterative joins, one level per iteration; every iteration is checkpointed to the shared checkpoint folder so
 the plan stays short, and the loop ends when an iteration changes nothing.
 """
 
@@ -11,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gridcheck.operators.components import connected_components
 from gridcheck.session import shared_dir
 
 
@@ -107,35 +107,11 @@ def feeder_tree_depth(vertices: DataFrame, edges: DataFrame) -> DataFrame:
 
 
 def network_islands(vertices: DataFrame, edges: DataFrame) -> DataFrame:
-    """Connected components by smallest-id label propagation.
-
-    Each iteration gives every bus the smallest label among itself and its
-    neighbours; the loop stops when no label changes.
-    """
-    labels = _cut(vertices.select("bus_i", F.col("bus_i").alias("island")))
-    while True:
-        proposed = (
-            labels.join(edges, labels["bus_i"] == edges["src"])
-            .select(F.col("dst").alias("bus_i"), F.col("island").alias("_cand"))
-            .groupBy("bus_i")
-            .agg(F.min("_cand").alias("_cand"))
-        )
-        nxt = labels.join(proposed, "bus_i", "left").select(
-            "bus_i", F.least("island", F.coalesce("_cand", "island")).alias("island")
-        )
-        nxt = _cut(nxt)
-        changed = nxt.join(labels.withColumnRenamed("island", "_old"), "bus_i").where(
-            F.col("island") != F.col("_old")
-        )
-        if changed.limit(1).count() == 0:
-            labels = nxt
-            break
-        labels = nxt
-    sizes = labels.groupBy("island").agg(F.count(F.lit(1)).alias("island_size"))
-    roots = labels.join(vertices, "bus_i").groupBy("island").agg(F.max("is_root").alias("has_root"))
-    return labels.join(sizes, "island").join(roots, "island").select(
-        "bus_i", "island", F.col("island_size").cast("bigint").alias("island_size"), "has_root"
-    )
+    """Connected components named by their smallest bus; long chains take few rounds."""
+    links = connected_components(edges.select("src", "dst")).select(F.col("a").alias("bus_i"), F.col("b").alias("island"))
+    labels = vertices.join(links, "bus_i", "left").withColumn("island", F.coalesce("island", "bus_i"))
+    islands = labels.groupBy("island").agg(F.count(F.lit(1)).alias("island_size"), F.max("is_root").alias("has_root"))
+    return labels.select("bus_i", "island").join(islands, "island").select("bus_i", "island", "island_size", "has_root")
 
 
 def tree_parents(depth: DataFrame, edges: DataFrame) -> DataFrame:
@@ -152,33 +128,6 @@ def tree_parents(depth: DataFrame, edges: DataFrame) -> DataFrame:
     )
 
 
-def downstream_load(depth: DataFrame, edges: DataFrame, clean: DataFrame) -> DataFrame:
-    """Metered energy and meters in every reachable bus's subtree.
-
-    Each bus is paired with all of its ancestors (one join per tree level); its
-    own energy is then summed by ancestor. Per-bus energy is aggregated from the
-    readings first, so only one row per meter enters the tree.
-    """
-    reach = depth.where(F.col("hops").isNotNull()).select("bus_i")
-    own = clean.groupBy(F.col("node").alias("bus_i")).agg(
-        F.coalesce(F.sum("kwh"), F.lit(0.0)).alias("own_kwh")
-    ).withColumn("metered", F.lit(True))
-    parents = tree_parents(depth, edges)
-    chain = _cut(reach.select("bus_i", F.col("bus_i").alias("anc")))
-    frontier = chain
-    while frontier.limit(1).count() > 0:
-        frontier = _cut(
-            frontier.join(parents.withColumnRenamed("bus_i", "anc"), "anc")
-            .select("bus_i", F.col("parent").alias("anc"))
-        )
-        chain = _cut(chain.unionByName(frontier))
-    contrib = chain.join(own, "bus_i", "left")
-    return contrib.groupBy(F.col("anc").alias("bus_i")).agg(
-        F.coalesce(F.sum("own_kwh"), F.lit(0.0)).alias("downstream_kwh"),
-        F.count_if(F.coalesce(F.col("metered"), F.lit(False))).cast("bigint").alias("downstream_meters"),
-    )
-
-
 def node_areas(buses: DataFrame) -> DataFrame:
     """Grid area of each bus id: the smallest ``bus_area`` among its rows."""
     return buses.where(F.col("bus_i").isNotNull()).groupBy(F.col("bus_i").alias("node")).agg(

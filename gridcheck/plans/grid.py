@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridcheck.operators import clean as clean_ops
-from gridcheck.operators import gaps, outages, topology, zeros
+from gridcheck.operators import feeder_tree, gaps, outages, topology, zeros
+from gridcheck.plans import readings
 from gridcheck.session import read_table, use_wall_clock
 from gridcheck.sources import forecast
 
@@ -24,6 +25,10 @@ def _graph(spark: SparkSession, base: str):
     return topology.graph(_table(spark, base, "buses"), _table(spark, base, "branches"))
 
 
+def _tree(spark: SparkSession, base: str) -> DataFrame:
+    return feeder_tree.feeder_tree(*_graph(spark, base))
+
+
 def topology_row_counts(spark: SparkSession, base: str) -> DataFrame:
     return topology.topology_row_counts(
         {"buses": _table(spark, base, "buses"), "branches": _table(spark, base, "branches")}
@@ -47,9 +52,25 @@ def network_islands(spark: SparkSession, base: str) -> DataFrame:
 
 
 def downstream_load(spark: SparkSession, base: str) -> DataFrame:
-    vertices, edges = _graph(spark, base)
-    depth = topology.feeder_tree_depth(vertices, edges)
-    return topology.downstream_load(depth, edges, _clean(spark, base))
+    return feeder_tree.downstream_load(_tree(spark, base), _clean(spark, base))
+
+
+def branch_peak_loading(spark: SparkSession, base: str) -> DataFrame:
+    """Peak hourly energy through every connection of the feeder tree against its rating, to plan upgrades."""
+    hourly = readings.gap_filled_hourly(spark, base)
+    return feeder_tree.branch_peak_loading(_tree(spark, base), hourly, _table(spark, base, "branches"))
+
+
+def feeder_balance(spark: SparkSession, base: str) -> DataFrame:
+    """Energy sent down each feeder against what its meters received, to find losses and missing meters."""
+    latest = readings.latest_readings(spark, base)
+    return feeder_tree.feeder_balance(_tree(spark, base), _table(spark, base, "feeder_readings"), latest)
+
+
+def feeder_outages(spark: SparkSession, base: str) -> DataFrame:
+    """Periods in which half of a feeder's meters or more were silent together."""
+    clean = _clean(spark, base)
+    return feeder_tree.feeder_outages(_tree(spark, base), clean, gaps.node_cadence(clean))
 
 
 def consumption_by_grid_area(spark: SparkSession, base: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridcheck.operators import clean as clean_ops
-from gridcheck.operators import duplicates, gaps, report, rollups, values, zeros
+from gridcheck.operators import duplicates, gaps, hourly_series, report, rollups, values, zeros
 from gridcheck.operators.ordering import by_meter_day, with_series_position
 from gridcheck.session import read_table, run_dir, use_wall_clock
 
@@ -282,6 +282,26 @@ def flagged_readings_export(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+def latest_readings(spark: SparkSession, base: str) -> DataFrame:
+    """One reading per meter and time: the latest delivery, ties by the larger seq."""
+    rows = _readings(spark, base).where(F.col("ts").isNotNull())
+    newest = F.max_by(clean_ops.nan_to_null("kwh"), F.struct("received_at", "seq"))
+    return rows.groupBy("node", "ts").agg(newest.alias("kwh"))
+
+
+def gap_filled_hourly(spark: SparkSession, base: str) -> DataFrame:
+    """Writes every meter's complete hourly series by month and returns it."""
+    clean = _clean(spark, base)
+    series = hourly_series.gap_filled_hourly(
+        latest_readings(spark, base), values.node_stats(clean), gaps.node_cadence(clean)
+    )
+    out = run_dir(spark, "gap_filled_hourly")
+    # A month's rows go to a few files, however many tasks made them.
+    series = series.withColumn("year_month", F.date_format("hour", "yyyy-MM"))
+    series.repartition("year_month", F.pmod(F.xxhash64("node"), F.lit(16))).write.partitionBy("year_month").parquet(out)
+    return spark.read.parquet(out).select("node", "hour", "kwh", "source", "run_hours")
+
+
 def approx_node_quantiles(spark: SparkSession, base: str) -> DataFrame:
     from gridcheck.operators import approx
 

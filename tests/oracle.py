@@ -10,7 +10,7 @@ import duckdb
 
 TABLES = [
     "meter_readings", "meter_lines", "meter_files", "forecast_payloads", "stat_responses",
-    "buses", "branches", "outage_tickets",
+    "buses", "branches", "outage_tickets", "feeder_readings",
 ]
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridcheck.functions import HOUR_US
+from gridcheck.operators import day_summary
 from gridcheck.operators.gaps import grid_summary
 from gridcheck.operators.ordering import by_meter_day, with_rank
 from gridcheck.operators.values import negative_values, node_stats, spike_summary
@@ -64,8 +65,27 @@ def quality_report(
     d = by_meter_day(clean)
     records = node_stats(d).select("node", "records")
     missing = grid_summary(d, step_us).where(F.col("missing") > 0).select("node", "missing")
-    spikes = spike_summary(d)
-    zeros = zero_runs(zero_run_segments(d))
+    return _assembled(nodes, records, missing, negatives, spike_summary(d), zero_runs(zero_run_segments(d)))
+
+
+def report_from_days(nodes: DataFrame, clean: DataFrame, days: DataFrame, negatives: DataFrame) -> DataFrame:
+    """The same report from the day summaries of ``clean``, which should be stored.
+
+    The readings are read again only for days that can hold a spike.
+    """
+    stats = day_summary.merged_stats(days)
+    spikes = spike_summary(
+        day_summary.spike_candidates(clean, days, stats).select("seq", "node", "ts", "kwh"),
+        stats=stats.select("node", "mean_kwh", "std_kwh"),
+    )
+    zeros = day_summary.merged_zero_runs(days)
+    return _assembled(nodes, stats.select("node", "records"), day_summary.merged_missing(days), negatives, spikes, zeros)
+
+
+def _assembled(
+    nodes: DataFrame, records: DataFrame, missing: DataFrame, negatives: DataFrame, spikes: DataFrame, zeros: DataFrame
+) -> DataFrame:
+    """Report rows from one small table per detector."""
     j = (
         nodes.select("node").distinct()
         .join(records, "node", "left")

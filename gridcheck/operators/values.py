@@ -32,6 +32,8 @@ def negatives_by_source_order(readings: DataFrame) -> DataFrame:
     Only ``(seq, node, flag)`` passes through the ranking shuffle.
     """
     flag = F.col("ts").isNotNull() & F.coalesce(nan_to_null("kwh") < 0, F.lit(False))
+    # Only meters with a negative reading are ranked.
+    readings = readings.join(readings.where(flag).select("node").distinct(), "node", "left_semi")
     positioned = source_positions(readings.select("seq", "node", flag.alias("_neg")))
     return negative_values(positioned.where(F.col("_neg")).withColumn("kwh", F.lit(-1.0)))
 
@@ -60,9 +62,9 @@ def node_stats(clean: DataFrame) -> DataFrame:
     )
 
 
-def with_node_stats(clean: DataFrame) -> DataFrame:
-    """Attaches :func:`node_stats` to every reading."""
-    return clean.join(node_stats(clean), "node")
+def with_node_stats(clean: DataFrame, stats: DataFrame | None = None) -> DataFrame:
+    """Attaches :func:`node_stats` (or ``stats`` of the same form) to every reading."""
+    return clean.join(node_stats(clean) if stats is None else stats, "node")
 
 
 def with_zscore(clean: DataFrame) -> DataFrame:
@@ -93,15 +95,16 @@ def spike_points(clean: DataFrame, z: float = 3.0) -> DataFrame:
     )
 
 
-def spike_summary(clean: DataFrame, z: float = 3.0, samples: int = 5) -> DataFrame:
+def spike_summary(clean: DataFrame, z: float = 3.0, samples: int = 5, stats: DataFrame | None = None) -> DataFrame:
     """Meters with two-sided spikes (``|kwh - mean| / std > z``).
 
     Returns the spike count, the largest spike reading (3 dp, half to even) and
     the times of the first ``samples`` spikes in source order. The first few are
     chosen with a group limit that Spark applies before the shuffle, so no
-    meter's spike list is ever gathered.
+    meter's spike list is ever gathered. With ``stats`` given, ``clean`` may hold
+    only some of the readings those stem from.
     """
-    s = with_node_stats(clean)
+    s = with_node_stats(clean, stats)
     spikes = s.where(
         (F.col("std_kwh") > 0)
         & (F.abs(F.col("kwh") - F.col("mean_kwh")) / F.col("std_kwh") > F.lit(z))

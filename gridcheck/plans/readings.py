@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridcheck.operators import clean as clean_ops
-from gridcheck.operators import duplicates, gaps, hourly_series, report, rollups, values, zeros
-from gridcheck.operators.ordering import by_meter_day, with_series_position
+from gridcheck.operators import day_summary, duplicates, gaps, hourly_series, report, rollups, values, zeros
+from gridcheck.operators.ordering import with_series_position
 from gridcheck.session import read_table, run_dir, use_wall_clock
 
 DETAIL_NODE = "K01V22.0F0001"
@@ -26,21 +25,18 @@ def _clean(spark: SparkSession, base: str) -> DataFrame:
 def feed_report(spark: SparkSession, base: str) -> DataFrame:
     """The quality report of every meter in the feed, built once and written.
 
-    The clean readings are hash-partitioned by ``(meter, day)`` and kept
-    (memory, spilling to disk) while the report is written as JSON lines below
-    the shared folder, so the four detectors read one partitioned copy instead
-    of shuffling the feed once each. Summaries then read the small report.
+    The readings are summarised by meter and day once. The summaries are stored
+    below the shared folder, and the report is put together from them; no readings
+    are cached. Summaries of the report then read the small report.
     """
     readings = _readings(spark, base)
-    shared = by_meter_day(clean_ops.clean_readings(readings)).persist(StorageLevel.MEMORY_AND_DISK)
+    clean = clean_ops.clean_readings(readings)
     out = run_dir(spark, "feed_report")
-    try:
-        report.quality_report(
-            readings.select("node"), shared, values.negatives_by_source_order(readings)
-        ).write.json(out)
-    finally:
-        shared.unpersist()
-    return spark.read.schema(report.REPORT_SCHEMA).json(out)
+    day_summary.day_summaries(clean).write.parquet(f"{out}/days")
+    days = spark.read.parquet(f"{out}/days")
+    negatives = values.negatives_by_source_order(readings)
+    report.report_from_days(readings.select("node"), clean, days, negatives).write.json(f"{out}/report")
+    return spark.read.schema(report.REPORT_SCHEMA).json(f"{out}/report")
 
 
 def feed_report_plan(spark: SparkSession, base: str) -> DataFrame:
@@ -208,8 +204,9 @@ def top_spike_nodes(spark: SparkSession, base: str, k: int = 3) -> DataFrame:
 
 def top_spike_series(spark: SparkSession, base: str, k: int = 3) -> DataFrame:
     """Spike-flagged series of the top spike meters: a semi join on at most k ids."""
-    top = report.top_spike_nodes(values.spike_summary(_clean(spark, base)), k).select("node", "rank")
-    points = values.spike_points(_clean(spark, base))
+    clean = _clean(spark, base)
+    top = report.top_spike_nodes(values.spike_summary(clean), k).select("node", "rank")
+    points = values.spike_points(clean.join(F.broadcast(top), "node", "left_semi"))
     return points.join(F.broadcast(top), "node").select(
         "rank", "seq", "node", "ts", "kwh", "mean_kwh", "std_kwh", "lower", "upper", "is_spike"
     )

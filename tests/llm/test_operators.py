@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from gridcheck.llm import (
     byte_bpe,
-    components,
+
     embedding_dedup,
     hashing,
     kneser_ney,
@@ -29,6 +29,7 @@ from gridcheck.llm import (
     token_shards,
     warc,
 )
+from gridcheck.operators import components
 from gridcheck.session import run_dir
 
 KIND = "doc_id long, text string, lang string, source string, _key string, n_lines long, epoch int"

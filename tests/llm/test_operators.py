@@ -166,6 +166,25 @@ def test_languages_of_held_out_texts(spark, empty):
     assert language_id.identify(odd, language_id.train(empty)).where("lang_pred <> 'und'").count() == 0
 
 
+def test_close_languages_are_told_apart_in_pairs(spark):
+    """The words that tell the languages apart stand behind 5,000 characters that all of them share."""
+    words = {"de": "ich nicht schon zwischen", "nl": "ik niet alleen tussen", "da": "jeg ikke allerede mellem", "sv": "jag inte redan mellan"}
+    pick = random.Random(6)
+    rows = [(None, "land " * 1000 + " ".join(pick.choices(words[x].split(), k=900)), x) for x in sorted(words) * 40]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    model = language_id.train(frame)
+    assert model.families == ["germanic"] and len(model.pairs) == 6
+    assert all(model.predict(text)[0] == lang for _, text, lang in rows[:40])
+    assert 40 < language_id.label_sample(frame, "text", "lang", "doc_id", 20).count() < 120
+
+
+def test_a_letter_that_grows_in_lower_case():
+    encoder = token_shards.WordEncoder(os.path.join(TOKENIZERS, "word_bpe_49k.json"), 4)
+    texts = ["İ.", "İstanbul, İ!", "É."]
+    want = [encoder.tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+    assert [np.frombuffer(x, "<u4").tolist() for x in encoder.encode(texts)] == want
+
+
 def test_mix_follows_weights_and_keeps_shortages_among_siblings(spark, documents, empty):
     leaves = [("a", "x", 400), ("a", "y", 40), ("b", "x", 900), ("b", "z", 900)]
     rows = [(k * 10_000 + i, top, low, "w w") for k, (top, low, n) in enumerate(leaves) for i in range(n // 2)]

@@ -28,7 +28,7 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 #: Characters with the Unicode property White_Space, as a character class.
 _WHITE = "\t-\r \x85\xa0  -     　"
 _WORD = re.compile(f" ?[^{_WHITE}]+|[{_WHITE}]+(?![^{_WHITE}])|[{_WHITE}]+")
-BLOCK_BYTES = 24 << 20
+BLOCK_BYTES = 8 << 20
 _END = b"\xff"  # occurs in no UTF-8 text
 
 

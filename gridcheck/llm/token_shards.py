@@ -121,7 +121,7 @@ class WordEncoder:
     @staticmethod
     def parts(word: str) -> tuple[str, ...]:
         word = word.lower() if word.isascii() else word
-        if word[-1] in ".,;:!?|" and word[:-1].isalpha() and max(word) < "\u0250":
+        if word[-1] in ".,;:!?|" and word[:-1].lower().isalpha() and max(word) < "\u0250":
             return word[:-1], word[-1]
         return (word,)
 

@@ -112,8 +112,8 @@ def peak_hourly_total(hourly: DataFrame) -> DataFrame:
 def calendar_completeness(hourly: DataFrame) -> DataFrame:
     """Daily grid from the first time: expected, missing, rows and two ratios.
 
-    ``rows_per_day_pct`` divides hourly rows by expected days, as in the
-    original notebook check; ``completeness_pct`` is the true share of days
+    ``rows_per_day_pct`` divides hourly rows by expected days, which exceeds 100 for an
+    hourly series; ``completeness_pct`` is the true share of days
     present. The grid needs no expansion: a day point is present when some time
     equals it, found by comparing each time's phase with the first time's.
     """

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridcheck.operators import clean as clean_ops
-from gridcheck.operators import day_summary, duplicates, gaps, hourly_series, report, rollups, values, zeros
+from gridcheck.operators import day_summary, duplicates, gaps, hourly_series, report, restatement, rollups, values, zeros
 from gridcheck.operators.ordering import with_series_position
 from gridcheck.session import read_table, run_dir, use_wall_clock
 
@@ -299,6 +299,16 @@ def gap_filled_hourly(spark: SparkSession, base: str) -> DataFrame:
     return spark.read.parquet(out).select("node", "hour", "kwh", "source", "run_hours")
 
 
+def late_arrival_impact(spark: SparkSession, base: str) -> DataFrame:
+    """How much late readings restated each month's hourly totals."""
+    return restatement.late_arrival_impact(_readings(spark, base))
+
+
+def feed_in_meters(spark: SparkSession, base: str) -> DataFrame:
+    """Meters with negative energy: solar feed-in or sign errors, with monthly energy both ways."""
+    return restatement.feed_in_meters(latest_readings(spark, base))
+
+
 def approx_node_quantiles(spark: SparkSession, base: str) -> DataFrame:
     from gridcheck.operators import approx
 

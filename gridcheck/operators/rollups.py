@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 
 from gridcheck.functions import DAY_US, HOUR_US, epoch_us, format_month
 
+# Meter ids such as K03V0.4M0012345: area, voltage level in kV, kind and number.
+VOLTAGE_IN_ID = r"^K[0-9]+V([0-9]{1,3}(?:\.[0-9]{1,3})?)[A-Z]"
+
 
 def hourly_totals(clean: DataFrame) -> DataFrame:
     """Total of all meters per exact reading time; null-only times total 0.
@@ -143,6 +146,29 @@ def calendar_completeness(hourly: DataFrame) -> DataFrame:
     )
 
 
+def voltage_level_consumption(clean: DataFrame) -> DataFrame:
+    """Monthly energy, meters and readings by the voltage level that the meter id names.
+
+    ``K03V0.4M0012345`` is a 0.4 kV meter. Ids of another form count under a null level.
+    """
+    level = F.regexp_extract("node", VOLTAGE_IN_ID, 1).try_cast("decimal(6,3)")
+    # Meters first, so that no list of distinct ids arises for a level.
+    per_meter = clean.groupBy("node", F.date_format("ts", "yyyy-MM").alias("year_month")).agg(
+        F.coalesce(F.sum("kwh"), F.lit(0.0)).alias("kwh"), F.count(F.lit(1)).alias("readings")
+    )
+    return per_meter.groupBy(level.alias("level_kv"), "year_month").agg(
+        F.sum("kwh").alias("kwh"), F.count("node").alias("meters"), F.sum("readings").alias("readings")
+    )
+
+
+VOLTAGE_LEVEL_CONSUMPTION_SQL = """
+with c as (select node, ts, case when isnan(kwh) then null else kwh end as kwh from meter_readings where ts is not null)
+select try_cast(nullif(regexp_extract(node, '^K[0-9]+V([0-9]{1,3}(\\.[0-9]{1,3})?)[A-Z]', 1), '') as decimal(6,3)) as level_kv,
+       strftime(ts, '%Y-%m') as year_month, coalesce(sum(kwh), 0) as kwh, count(distinct node) as meters, count(*) as readings
+from c group by all
+"""
+
+
 def readings_preview(clean: DataFrame, node: str, n: int = 20) -> DataFrame:
     """The first ``n`` readings of one meter in series order."""
     w = Window.partitionBy("node").orderBy("ts", "seq")

@@ -299,6 +299,10 @@ def gap_filled_hourly(spark: SparkSession, base: str) -> DataFrame:
     return spark.read.parquet(out).select("node", "hour", "kwh", "source", "run_hours")
 
 
+def voltage_level_consumption(spark: SparkSession, base: str) -> DataFrame:
+    return rollups.voltage_level_consumption(_clean(spark, base))
+
+
 def late_arrival_impact(spark: SparkSession, base: str) -> DataFrame:
     """How much late readings restated each month's hourly totals."""
     return restatement.late_arrival_impact(_readings(spark, base))

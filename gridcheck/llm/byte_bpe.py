@@ -28,7 +28,8 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 #: Characters with the Unicode property White_Space, as a character class.
 _WHITE = "\t-\r \x85\xa0  -     　"
 _WORD = re.compile(f" ?[^{_WHITE}]+|[{_WHITE}]+(?![^{_WHITE}])|[{_WHITE}]+")
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 16 << 20
+BLOCKS_PER_PART = 4  # text blocks for each part of the distinct words
 _END = b"\xff"  # occurs in no UTF-8 text
 
 
@@ -81,9 +82,10 @@ def encode(
     ship_library(documents.sparkSession)
     rows = documents.select(F.col(key), F.coalesce(F.col(text), F.lit("")).alias("text"))
     size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    parts = max(1, -(-size // block_bytes))
-    block = F.pmod(F.xxhash64(F.coalesce(F.col(key).cast("string"), F.col("text"))), F.lit(parts)).cast("int")
-    dealt = rows.withColumn("block", block).repartition(parts, "block")
+    blocks = max(1, -(-size // block_bytes))
+    parts = -(-blocks // BLOCKS_PER_PART)
+    block = F.pmod(F.xxhash64(F.coalesce(F.col(key).cast("string"), F.col("text"))), F.lit(blocks)).cast("int")
+    dealt = rows.withColumn("block", block).repartition(blocks, "block")
 
     def list_words(table: pa.Table) -> pa.Table:
         lists = _deal(_distinct(table["text"]), parts)
@@ -91,7 +93,7 @@ def encode(
             {
                 "block": pa.array([table["block"][0].as_py()] * parts, pa.int32()),
                 "part": pa.array(range(parts), pa.int32()),
-                "words": pa.array([zlib.compress(_END.join(x), 3) if x else None for x in lists], pa.binary()),
+                "words": pa.array([zlib.compress(_END.join(x), 6) if x else None for x in lists], pa.binary()),
             }
         )
 
@@ -105,18 +107,18 @@ def encode(
             ids = [known[word] for word in words]
             counts = np.array([len(x) // 4 for x in ids], "<u4")
             width = np.frombuffer(b"".join(ids), "<u4")
-            out.append(zlib.compress(np.concatenate([counts, width]).view(np.uint8).reshape(-1, 4).T.tobytes(), 1))
+            out.append(zlib.compress(np.concatenate([counts, width]).view(np.uint8).reshape(-1, 4).T.tobytes(), 6))
         return pa.table({"block": table["block"], "part": table["part"], "ids": pa.array(out, pa.binary())})
 
     def replace(texts: pa.Table, lists: pa.Table) -> pa.Table:
         words, known = _deal(_distinct(texts["text"]), parts), {}
         for part, packed in zip(lists["part"].to_pylist(), lists["ids"], strict=True):
             numbers = np.frombuffer(zlib.decompress(packed.as_py()), np.uint8).reshape(4, -1).T.copy().view("<u4").ravel()
-            own, at = words[part], len(words[part])
+            own, at = [word.decode() for word in words[part]], len(words[part])
+            words[part] = []
             ids = numbers[at:].tobytes()
             ends = np.cumsum(numbers[:at], dtype=np.int64) * 4
             known.update(zip(own, (ids[a:b] for a, b in zip([0, *ends[:-1].tolist()], ends.tolist(), strict=True)), strict=True))
-        known = {word.decode(): ids for word, ids in known.items()}
         found = [b"".join([known[word] for word in _WORD.findall(text.as_py())]) for text in texts["text"]]
         return pa.table({key: texts[key], "ids": pa.array(found, pa.large_binary()).cast(pa.binary())})
 

@@ -84,11 +84,11 @@ def page_archive(spark: SparkSession, base: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, base: str) -> DataFrame:
-    """Mixes all documents so that kinds of text, then languages, then sources have equal shares of tokens."""
+    """Mixes all documents, texts included, so that kinds of text, then languages, then sources have equal shares of tokens."""
     documents = read_table(spark, base, "documents")
     levels = {"kind": mixing.kind_of_text("text"), "lang": F.col("lang"), "source": F.col("source")}
     weights = {("prose",): 4.0, ("table",): 1.0}
-    return mixing.mix_sources(documents, levels, weights).drop("text")
+    return mixing.mix_sources(documents, levels, weights)
 
 
 def byte_bpe_round_trip(spark: SparkSession, base: str) -> DataFrame:

@@ -2,7 +2,8 @@
 
 A bounded sample of far-apart vectors serves as pivots. Each vector is described
 by its nearest pivots, in no order; vectors that share at least three of them meet in the
-posting list of such a triple, where their cosine decides. Lists are cut into
+posting list of such a triple, where their cosine decides. Only vectors of one
+length are compared; those of rarer lengths have fixed random pivots. Lists are cut into
 blocks that are compared pair by pair, so no task holds a whole list, and of each
 block only counts and a spanning set of links are passed on, never all pairs.
 """
@@ -42,6 +43,17 @@ def choose_pivots(vectors: np.ndarray, count: int) -> np.ndarray:
     return vectors[picked]
 
 
+def nearest_pivots(rows: np.ndarray, pivots: np.ndarray, nearest: int) -> np.ndarray:
+    """The numbers of each row's nearest pivots, in ascending order.
+
+    Rows of another length than the pivots get as many random ones, always the same.
+    """
+    if rows.shape[1] != pivots.shape[1]:
+        pivots = np.random.default_rng(rows.shape[1]).normal(size=(len(pivots), rows.shape[1]))
+        pivots /= np.linalg.norm(pivots, axis=1, keepdims=True)
+    return np.sort(np.argsort(-(rows @ pivots.T), axis=1, kind="stable")[:, :nearest], axis=1)
+
+
 def _local_roots(count: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """The least linked position of each position."""
     label = np.arange(count)
@@ -115,6 +127,13 @@ def compare(table: pa.Table, threshold: float, shared: int) -> pa.RecordBatch:
     return pa.record_batch({"key": keys[linked], "n": counts[linked], "root": keys[root[linked]]})
 
 
+def _compare_lengths(table: pa.Table, threshold: float, shared: int) -> Iterator[pa.RecordBatch]:
+    """Compares the lists of each vector length apart; all vectors of a list have one length."""
+    length = pc.list_value_length(table["vector"]).to_numpy()
+    for own in np.unique(length):
+        yield compare(table.filter(pa.array(length == own)), threshold, shared)
+
+
 def compare_sorted(batches: Iterator[pa.RecordBatch], threshold: float, shared: int) -> Iterator[pa.RecordBatch]:
     """Compares many lists at a time; a list that a batch cuts off waits for its other rows."""
     rest = None
@@ -124,10 +143,10 @@ def compare_sorted(batches: Iterator[pa.RecordBatch], threshold: float, shared:
         if len(table):
             cut = int(_starts(table)[-1])
             if cut:
-                yield compare(table[:cut], threshold, shared)
+                yield from _compare_lengths(table[:cut], threshold, shared)
             rest = table[cut:]
     if rest is not None:
-        yield compare(rest, threshold, shared)
+        yield from _compare_lengths(rest, threshold, shared)
 
 
 def near_vectors(
@@ -135,9 +154,9 @@ def near_vectors(
 ) -> DataFrame:
     """Returns ``key``, ``n_links``, ``component_id`` and ``kept`` for every row.
 
-    Two rows link when their groups are equal and their cosine is at least
-    ``threshold``. Rows with a null group, and vectors that are null, zero, of
-    another length than most or hold null or non-finite parts, link with nothing.
+    Two rows link when their groups and lengths are equal and their cosine is at
+    least ``threshold``. Rows with a null group, and vectors that are null, zero or
+    hold null or non-finite parts, link with nothing.
     Keys must be unique. Links are missed only where two near vectors share fewer
     than three of their nearest pivots.
     """
@@ -149,10 +168,10 @@ def near_vectors(
     alone = vectors.select(key)
     if size is None:
         return alone.select(key, F.lit(0).cast("long").alias("n_links"), F.col(key).alias("component_id"), F.lit(True).alias("kept"))
-    usable = usable.where(F.size(vector) == size["n"]).select(
-        F.col(key).alias("key"), F.col(group).alias("group"), F.col(vector).alias("vector")
-    )
-    sample = hashed_sample(usable, "key", PIVOT_SAMPLE).select("vector").collect()
+    # Rows meet only within a group and a length.
+    meeting = F.concat_ws(" ", F.size(vector).cast("string"), F.col(group).cast("string"))
+    usable = usable.select(F.col(key).alias("key"), meeting.alias("group"), F.col(vector).alias("vector"))
+    sample = hashed_sample(usable.where(F.size("vector") == size["n"]), "key", PIVOT_SAMPLE).select("vector").collect()
     sample = np.array([x["vector"] for x in sample], np.float64)
     pivots = choose_pivots(sample / np.linalg.norm(sample, axis=1, keepdims=True), PIVOTS)
     nearest = min(NEAREST, len(pivots))
@@ -160,9 +179,11 @@ def near_vectors(
 
     def describe(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for column in columns:
-            rows = column.flatten().to_numpy().astype(np.float64).reshape(len(column), -1)
-            near = np.sort(np.argsort(-(rows @ pivots.T), axis=1, kind="stable")[:, :nearest], axis=1)
-            yield pa.array(list(near.astype(np.int32)), pa.list_(pa.int32()))
+            length, near = pc.list_value_length(column).to_numpy(), np.zeros((len(column), nearest), np.int32)
+            for size in np.unique(length):
+                rows = column.filter(pa.array(length == size)).flatten().to_numpy().astype(np.float64)
+                near[length == size] = nearest_pivots(rows.reshape(-1, size), pivots, nearest)
+            yield pa.array(list(near), pa.list_(pa.int32()))
 
     describe.__annotations__ = {"columns": Iterator[pa.Array], "return": Iterator[pa.Array]}
     described = usable.withColumn("near", F.arrow_udf(describe, "array<int>")("vector"))

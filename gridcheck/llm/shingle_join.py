@@ -4,13 +4,16 @@ Candidates come from prefix filtering under two global orders of the shingles.
 Both put rare shingles first, by a sketch of their frequencies, and break ties by
 a different hash. Of a set only so many leading shingles are indexed that two
 similar sets must share one; a pair goes on only if it shares one under both
-orders, and the full sets then decide.
+orders, and the full sets then decide. A parity map of each set, about one bit for
+each shingle, tells at least how many shingles two sets don't share, so that texts
+are moved only for sets that can still be similar enough.
 
 The goal is the groups of linked texts, so equal sets are one node, and no list
 of texts that share a shingle is turned into pairs. Its members are first compared
 to one of them, the pivot, which links most groups of copies at once. Where the
-members of a pivot still belong to different groups, blocks of them are compared
-as matrices, and only the links found leave the task.
+members of a pivot still belong to different groups, those outside its largest
+group are compared with all others in blocks, as matrices: first by parity maps,
+then the texts that are left. Only the links found leave the task.
 """
 
 from __future__ import annotations
@@ -20,7 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridcheck.operators.components import connected_components
@@ -45,6 +48,33 @@ def _cells(shingles: np.ndarray) -> np.ndarray:
     return (shingles >> np.uint64(64 - SKETCH_BITS)).astype(np.int64)
 
 
+def parity_map(shingles: np.ndarray) -> np.ndarray:
+    """Whether an odd number of shingles falls on each bit; a power of two of 64-bit words."""
+    width = 64
+    while width < len(shingles):
+        width *= 2
+    odd = np.bincount((shingles & np.uint64(width - 1)).astype(np.int64), minlength=width) & 1
+    return np.packbits(odd.astype(np.uint8), bitorder="little").view(np.int64)
+
+
+def _may_link(left: tuple[str, str], right: tuple[str, str], percent: int) -> Column:
+    """Whether two sets, given by their columns of size and parity map, can be similar enough.
+
+    Maps of two widths are compared at the smaller one, to which the halves of the other fold.
+    """
+    (n, a), (m, b) = left, right
+    differ = lambda x, y: F.zip_with(x, y, lambda p, q: p.bitwiseXOR(q))
+    fold = lambda x, width: differ(F.slice(x, F.lit(1), width), F.slice(x, width + 1, width))
+    count = lambda x: F.aggregate(x, F.lit(0), lambda total, word: total + F.bit_count(word))
+    apart = (
+        F.when(F.size(a) == F.size(b), count(differ(F.col(a), F.col(b))))
+        .when(F.size(a) == 2 * F.size(b), count(differ(fold(F.col(a), F.size(b)), F.col(b))))
+        .when(F.size(b) == 2 * F.size(a), count(differ(fold(F.col(b), F.size(a)), F.col(a))))
+        .otherwise(0)
+    )
+    return apart * (100 + percent) <= (F.col(n) + F.col(m)) * (100 - percent)
+
+
 def shingle_frequencies(documents: DataFrame, size: int) -> np.ndarray:
     """Counts the documents of all shingles in a fixed number of cells."""
 
@@ -75,7 +105,7 @@ def shingle_frequencies(documents: DataFrame, size: int) -> np.ndarray:
 
 
 def _write_prefixes(documents: DataFrame, path: str, size: int, percent: int) -> None:
-    """Writes each text's node (the hash of its set), set size and leading shingles under both orders."""
+    """Writes each text's node (the hash of its set), set size, parity map and leading shingles under both orders."""
     frequencies = documents.sparkSession.sparkContext.broadcast(shingle_frequencies(documents, size))
 
     def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -93,17 +123,19 @@ def _write_prefixes(documents: DataFrame, path: str, size: int, percent: int) ->
                         len(own),
                         own[np.lexsort((own, often))[:lead]].view(np.int64),
                         (second[np.lexsort((second, often))[:lead]] >> np.uint64(32)).astype(np.uint32).view(np.int32),
+                        parity_map(own),
                     ))
-                node, count, first, other = zip(*rows, strict=True)
+                node, count, first, other, parity = zip(*rows, strict=True)
                 yield pa.record_batch({
                     "key": some.column(0),
                     "node": pa.array(node, pa.int64()),
                     "size": pa.array(count, pa.int64()),
                     "first": pa.array(first, pa.list_(pa.int64())),
                     "second": pa.array(other, pa.list_(pa.int32())),
+                    "parity": pa.array(parity, pa.list_(pa.int64())),
                 })
 
-    kind = "key long, node long, size long, first array<long>, second array<int>"
+    kind = "key long, node long, size long, first array<long>, second array<int>, parity array<long>"
     documents.mapInArrow(prefixes, kind).write.parquet(path)
 
 
@@ -144,14 +176,52 @@ def common_shingles(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarr
     return total
 
 
-def _linked_in_blocks(around: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
-    """Links between members ``node`` of one pivot ``other`` that are in different groups so far."""
+def _differing(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """In how many bits every parity map on the left differs from every one on the right."""
+    width = min(left.shape[1], right.shape[1])
+    left, right = (np.bitwise_xor.reduce(x.reshape(len(x), -1, width), axis=1) for x in (left, right))
+    total = np.full((len(left), len(right)), 32.0 * width, np.float32)
+    for at in range(0, width, 64):
+        signs = (1 - 2.0 * np.unpackbits(np.ascontiguousarray(x[:, at : at + 64]).view(np.uint8), axis=1) for x in (left, right))
+        a, b = (x.astype(np.float32) for x in signs)
+        total -= a @ b.T / 2
+    return total
+
+
+def able_to_link(table: pa.Table, percent: int) -> np.ndarray:
+    """Marks the rows of a block that can be similar enough to one of another group on the other side."""
+    sizes, groups, own = (table[x].to_numpy() for x in ("size", "group", "own"))
+    maps = table["parity"].combine_chunks()
+    width, words = np.diff(maps.offsets.to_numpy()), maps.flatten().to_numpy()
+    start = np.cumsum(width) - width
+    sides = [np.flatnonzero(own == table[x][0].as_py()) for x in ("first", "second")]
+    able = np.zeros(len(table), bool)
+    for a in np.unique(width[sides[0]]):
+        for b in np.unique(width[sides[1]]):
+            left, right = sides[0][width[sides[0]] == a], sides[1][width[sides[1]] == b]
+            apart = _differing(words[start[left][:, None] + np.arange(a)], words[start[right][:, None] + np.arange(b)])
+            both = sizes[left][:, None] + sizes[right][None, :]
+            near = (apart * (100 + percent) <= both * (100 - percent)) & (groups[left][:, None] != groups[right][None, :])
+            able[left[near.any(1)]] = able[right[near.any(0)]] = True
+    return able
+
+
+def _linked_in_blocks(around: DataFrame, indexed: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
+    """Links between members ``node`` of one pivot ``other`` that are in different groups so far.
+
+    Members of a pivot's largest group are compared only with those outside it.
+    """
+
+    def screen(table: pa.Table) -> pa.Table:
+        return table.filter(pa.array(able_to_link(table, percent))).select(["other", "first", "second", "own", "node", "group"])
 
     def compare(table: pa.Table) -> pa.Table:
         sets = list(shingle_sets(table["text"].combine_chunks(), size))
         nodes, groups, own = (table[x].to_numpy() for x in ("node", "group", "own"))
         first = np.flatnonzero(own == table["first"][0].as_py())
         second = np.flatnonzero(own == table["second"][0].as_py())
+        if not len(first) or not len(second):
+            return pa.table({"a": pa.array([], pa.int64()), "b": pa.array([], pa.int64())})
         common = common_shingles([sets[i] for i in first], [sets[i] for i in second])
         count = np.array([len(x) for x in sets])
         either = count[first][:, None] + count[second][None, :] - common
@@ -160,12 +230,19 @@ def _linked_in_blocks(around: DataFrame, texts: DataFrame, size: int, percent: i
         left, right = nodes[first[left]], nodes[second[right]]
         return pa.table({"a": np.minimum(left, right), "b": np.maximum(left, right)})
 
-    of = around.groupBy("other").agg(F.count("*").alias("n"), F.min("group").alias("x"), F.max("group").alias("y"))
-    blocks = of.where("n > 2 and x <> y").select("other", F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks"))
-    placed = around.join(blocks, "other").withColumn("own", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
-    placed = placed.withColumn("with", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    placed = placed.withColumns({"first": F.least("own", "with"), "second": F.greatest("own", "with")}).drop("with", "blocks")
-    return placed.join(texts, "node").groupBy("other", "first", "second").applyInArrow(compare, "a long, b long").distinct()
+    of = around.groupBy("other", "group").agg(F.count("*").alias("n")).groupBy("other")
+    of = of.agg(F.sum("n").alias("members"), F.max(F.struct("n", "group")).alias("main")).where("members > 2 and members > main.n")
+    blocks = lambda n: F.ceil(n / BLOCK).cast("int")
+    outside, inside = blocks(F.col("members") - F.col("main.n")), blocks(F.col("main.n"))
+    of = of.select("other", F.col("main.group").alias("main"), outside.alias("outside"), inside.alias("inside"))
+    main, place = F.col("group") == F.col("main"), lambda n: F.pmod(F.xxhash64("node"), F.col(n)).cast("int")
+    placed = around.join(of, "other").withColumn("own", F.when(main, F.col("outside") + place("inside")).otherwise(place("outside")))
+    last = F.when(main, F.col("outside")).otherwise(F.col("outside") + F.col("inside")) - 1
+    placed = placed.withColumn("with", F.explode(F.sequence(F.lit(0), last)))
+    placed = placed.select("other", "node", "group", "own", F.least("own", "with").alias("first"), F.greatest("own", "with").alias("second"))
+    kind = "other long, first int, second int, own int, node long, group long"
+    left = placed.join(indexed.select("node", "size", "parity"), "node").groupBy("other", "first", "second").applyInArrow(screen, kind)
+    return left.join(texts, "node").groupBy("other", "first", "second").applyInArrow(compare, "a long, b long").distinct()
 
 
 def similar_texts(
@@ -197,13 +274,15 @@ def similar_texts(
     met = met.select("node", "size", F.col("pivot.node").alias("other"), F.col("pivot.size").alias("other_size")).checkpoint()
     near = F.least("size", "other_size") * 100 >= F.greatest("size", "other_size") * percent
 
-    seconds = indexed.join(members.select("key"), "key", "left_semi").select("node", "second")
+    own = indexed.join(members.select("key"), "key", "left_semi")
 
     def candidates(found: DataFrame) -> DataFrame:
-        """Pairs of fitting sizes that also share a leading shingle under the second order."""
+        """Pairs that can be similar enough and also share a leading shingle under the second order."""
         ordered = found.where(near).where("node <> other").select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b"))
-        left, right = seconds.toDF("a", "left"), seconds.toDF("b", "right")
-        return ordered.distinct().join(left, "a").join(right, "b").where(F.arrays_overlap("left", "right")).select("a", "b")
+        left, right = (own.select("node", "size", "parity").toDF(*x) for x in (("a", "n", "left"), ("b", "m", "right")))
+        able = ordered.distinct().join(left, "a").join(right, "b").where(_may_link(("n", "left"), ("m", "right"), percent)).select("a", "b")
+        left, right = own.select("node", "second").toDF("a", "left"), own.select("node", "second").toDF("b", "right")
+        return able.join(left, "a").join(right, "b").where(F.arrays_overlap("left", "right")).select("a", "b")
 
     listed = met.select("node").distinct()
     texts = rows.join(members.join(listed, "node", "left_semi").select("key", "node"), "key").select("node", "text")
@@ -212,7 +291,7 @@ def similar_texts(
     links = _verified(candidates(met), texts, size, percent).checkpoint()
     groups = connected_components(links).toDF("node", "group")
     around = met.select("other", "node").join(groups, "node", "left").withColumn("group", F.coalesce("group", "node"))
-    links = links.union(_linked_in_blocks(around, texts, size, percent)).checkpoint()
+    links = links.union(_linked_in_blocks(around, own, texts, size, percent)).checkpoint()
     groups = connected_components(links).toDF("node", "group")
     placed = indexed.select("key", "node", "size").join(groups, "node", "left").withColumn("group", F.coalesce("group", "node"))
     least = placed.where("size > 0").groupBy("group").agg(F.min("key").alias("least"))

@@ -214,6 +214,11 @@ def test_near_vectors_match_all_cosines(spark):
     assert (found <= linked.sum(1)).all() and found.sum() >= 0.9 * linked.sum() > 1000
     assert all(got[x[0]].n_links == 0 and got[x[0]].component_id == x[0] for x in odd)
     assert embedding_dedup.near_vectors(frame.limit(0)).count() == 0
+    # Vectors of rarer lengths are compared with each other too.
+    short = [(910, [1.0, 2.0], 0), (911, [2.0, 4.0], 0), (912, [2.0, -1.0], 0), (913, [1.0, 2.0], 1)]
+    mixed = {r.vec_id: (r.n_links, r.component_id) for r in embedding_dedup.near_vectors(frame.union(spark.createDataFrame(short, frame.schema))).collect()}
+    assert [mixed[k] for k in (910, 911, 912, 913)] == [(1, 910), (1, 910), (0, 912), (0, 913)]
+    assert all(mixed[k] == (got[k].n_links, got[k].component_id) for k in got)
     twins = frame.where("vec_id = 0").union(frame.where("vec_id = 0").withColumn("vec_id", F.lit(7).cast("long")))
     assert [(r.n_links, r.component_id) for r in embedding_dedup.near_vectors(twins).collect()] == [(1, 0), (1, 0)]
 
@@ -259,6 +264,40 @@ def test_similar_texts_match_all_pairs(spark, documents, empty, rows):
     assert shingle_join.similar_texts(empty, run_dir(spark, "join")).count() == 0
 
 
+def test_parity_maps_never_hide_similar_sets():
+    pick = np.random.default_rng(5)
+    for size in (3, 70, 500, 3000):
+        own = pick.integers(0, 2**63, size, np.uint64)
+        for change in (0, size // 10, size // 2):
+            other = np.unique(np.concatenate([own[change:], pick.integers(0, 2**63, change // 2, np.uint64)]))
+            maps = [shingle_join.parity_map(x)[None] for x in (own, other)]
+            apart = shingle_join._differing(*maps)[0, 0]
+            assert apart == round(apart) and apart <= len(np.setxor1d(own, other))
+            assert apart > 0 or change == 0 or size == 3
+
+
+def test_members_of_a_pivot_outside_its_largest_group_are_compared_with_all(spark, monkeypatch):
+    # Two families of copies share most words, and single texts lie between them.
+    monkeypatch.setattr(shingle_join, "BLOCK", 4)
+    base = [f"w{k}" for k in range(120)]
+    texts = {}
+    for k in range(60):
+        words = list(base)
+        for at in range(k % 12):
+            words[at * 9] = f"x{at}"
+        texts[k] = " ".join([*words, f"own{k}"])
+    sets = {k: {tuple(t.split()[i : i + 4]) for i in range(118)} for k, t in texts.items()}
+    root = {k: k for k in sets}
+    for _ in range(12):
+        for a in sets:
+            for b in sets:
+                if a < b and 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b]):
+                    root[a] = root[b] = min(root[a], root[b])
+    frame = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    got = shingle_join.similar_texts(frame, run_dir(spark, "join"), size=4, percent=85).collect()
+    assert {r.doc_id: r.component_id for r in got} == root
+
+
 def test_model_is_a_distribution_and_beats_word_counts(spark, documents, empty):
     pick = random.Random(6)
     sentence = lambda: " ".join(f"{a} {a}{a}" for a in pick.choices("abcdefgh", k=40))

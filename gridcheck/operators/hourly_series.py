@@ -76,6 +76,31 @@ def _filled(measured: DataFrame, bounds: DataFrame) -> DataFrame:
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 
+def area_report(hourly: DataFrame, areas: DataFrame, stats: DataFrame) -> DataFrame:
+    """Yearly consumption per grid area from complete hourly series, set against official statistics.
+
+    ``areas`` gives each meter's area; meters without one form the area null, which has
+    no official figure. Each meter's year is summed up before it meets its area.
+    """
+    estimated = F.col("source") == "estimated"
+    years = hourly.groupBy("node", F.year("hour").alias("year")).agg(
+        F.count(F.lit(1)).alias("hours"),
+        F.count_if(estimated).alias("estimated_hours"),
+        F.count_if(F.col("kwh").isNull()).alias("open_hours"),
+        F.coalesce(F.sum("kwh"), F.lit(0.0)).alias("total_kwh"),
+        F.coalesce(F.sum(F.when(estimated, F.col("kwh"))), F.lit(0.0)).alias("estimated_kwh"),
+    )
+    sums = ["hours", "estimated_hours", "open_hours", "total_kwh", "estimated_kwh"]
+    found = years.join(areas, "node", "left").groupBy("area", "year").agg(
+        F.count(F.lit(1)).alias("meters"), *[F.sum(x).alias(x) for x in sums]
+    )
+    official = stats.select("area", "year", F.col("net_consumption_gwh").alias("official_gwh"))
+    share = F.try_divide(100 * F.col("total_kwh"), 1_000_000 * F.col("official_gwh"))
+    return found.join(official, ["area", "year"], "left").select(
+        "area", "year", "meters", *sums, "official_gwh", share.alias("share_pct")
+    )
+
+
 SERIES_SQL = """
 c as (select node, ts, seq, received_at, case when isnan(kwh) then null else kwh end as kwh
       from meter_readings where ts is not null),

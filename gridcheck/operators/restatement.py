@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridcheck.functions import format_month, nan_to_null
@@ -50,6 +50,50 @@ def feed_in_meters(latest: DataFrame, min_days: int = 5) -> DataFrame:
     )
 
 
+def billing_corrections(readings: DataFrame, day: int = 6) -> DataFrame:
+    """What each monthly billing run charges per meter and month, and how that corrects earlier runs.
+
+    Runs are at midnight on the ``day`` of every month. A reading enters the first run
+    after its arrival and after the end of its month. Of the readings of one time that a
+    run knows, the latest delivery counts. Each run's best delivery of a time is set
+    against that of the run before, so that only changes are added up.
+    """
+    rows = readings.where(F.col("ts").isNotNull()).withColumn("kwh", nan_to_null("kwh"))
+    known = F.greatest("received_at", F.add_months(F.trunc("ts", "month"), 1).cast("timestamp_ntz"))
+    run = lambda months: F.date_add(F.add_months(F.trunc(known, "month"), months), day - 1).cast("timestamp_ntz")
+    run_at = F.when(run(0) > known, run(0)).otherwise(run(1))
+    times = rows.groupBy("node", "ts", run_at.alias("run_at")).agg(F.max(F.struct("received_at", "seq", "kwh")).alias("_best"))
+    runs = Window.partitionBy("node", "ts").orderBy("run_at")
+    kwh = F.coalesce("_best.kwh", F.lit(0.0))
+    changes = times.select("node", "ts", "run_at", (kwh - F.coalesce(F.lag(kwh).over(runs), F.lit(0.0))).alias("_change"))
+    changes = changes.groupBy("node", format_month("ts").alias("year_month"), "run_at").agg(F.sum("_change").alias("_change"))
+    before = Window.partitionBy("node", "year_month").orderBy("run_at")
+    return changes.select(
+        "node",
+        "year_month",
+        "run_at",
+        F.when(F.row_number().over(before) == 1, "invoice").otherwise("correction").alias("kind"),
+        F.round(F.sum("_change").over(before.rowsBetween(Window.unboundedPreceding, 0)), 6).alias("billed_kwh"),
+        F.round("_change", 6).alias("change_kwh"),
+    )
+
+
+BILLING_CORRECTIONS_SQL = """
+with c as (select *, strftime(ts, '%Y-%m') as year_month,
+                  greatest(received_at, date_trunc('month', ts) + interval 1 month) as known from meter_readings where ts is not null),
+e as (select node, ts, year_month, seq, received_at, case when isnan(kwh) then null else kwh end as kwh,
+             case when date_trunc('month', known) + interval 5 day > known then date_trunc('month', known) + interval 5 day
+                  else date_trunc('month', known) + interval 1 month + interval 5 day end as run_at from c),
+r as (select distinct node, year_month, run_at from e),
+k as (select r.node, r.year_month, r.run_at, e.kwh,
+             row_number() over (partition by r.node, r.year_month, r.run_at, e.ts order by e.received_at desc, e.seq desc) as rn
+      from r join e on e.node = r.node and e.year_month = r.year_month and e.run_at <= r.run_at),
+b as (select node, year_month, run_at, coalesce(sum(kwh), 0) as billed from k where rn = 1 group by all)
+select node, year_month, run_at, case when row_number() over w = 1 then 'invoice' else 'correction' end as kind,
+       round(billed, 6) as billed_kwh, round(billed - coalesce(lag(billed) over w, 0), 6) as change_kwh
+from b window w as (partition by node, year_month order by run_at)
+"""
+
 LATE_ARRIVAL_IMPACT_SQL = """
 with c as (select ts, case when isnan(kwh) then null else kwh end as kwh,
                   coalesce(received_at > ts + interval 24 hours, false) as late from meter_readings where ts is not null),

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridcheck.operators import clean as clean_ops
-from gridcheck.operators import feeder_tree, gaps, outages, topology, zeros
+from gridcheck.operators import branch_failures, feeder_tree, gaps, hourly_series, outages, topology, zeros
 from gridcheck.plans import readings
-from gridcheck.session import read_table, use_wall_clock
-from gridcheck.sources import forecast
+from gridcheck.session import read_table, run_dir, use_wall_clock
+from gridcheck.sources import forecast, statistics
 
 
 def _table(spark: SparkSession, base: str, name: str) -> DataFrame:
@@ -73,6 +73,23 @@ def feeder_outages(spark: SparkSession, base: str) -> DataFrame:
     return feeder_tree.feeder_outages(_tree(spark, base), clean, gaps.node_cadence(clean))
 
 
+def branch_failure_impact(spark: SparkSession, base: str) -> DataFrame:
+    """What each line or transformer would cut off if it failed, and whether open ties could restore it."""
+    vertices, edges = _graph(spark, base)
+    links = branch_failures.connections(vertices, _table(spark, base, "branches"))
+    return branch_failures.branch_failure_impact(feeder_tree.feeder_tree(vertices, edges), links, readings.latest_readings(spark, base))
+
+
+def regulatory_area_report(spark: SparkSession, base: str) -> DataFrame:
+    """Writes the yearly consumption per grid area, with its estimated part and official figures, and returns it."""
+    hourly = readings.gap_filled_hourly(spark, base)
+    areas = topology.node_areas(_table(spark, base, "buses"))
+    out = run_dir(spark, "regulatory_area_report")
+    stats = statistics.current_stats(_table(spark, base, "stat_responses"))
+    hourly_series.area_report(hourly, areas, stats).write.parquet(out)
+    return spark.read.parquet(out)
+
+
 def consumption_by_grid_area(spark: SparkSession, base: str) -> DataFrame:
     return topology.consumption_by_grid_area(_clean(spark, base), _table(spark, base, "buses"))
 

@@ -308,6 +308,11 @@ def late_arrival_impact(spark: SparkSession, base: str) -> DataFrame:
     return restatement.late_arrival_impact(_readings(spark, base))
 
 
+def billing_corrections(spark: SparkSession, base: str) -> DataFrame:
+    """What every monthly billing run charges per meter, and its corrections of months already invoiced."""
+    return restatement.billing_corrections(_readings(spark, base))
+
+
 def feed_in_meters(spark: SparkSession, base: str) -> DataFrame:
     """Meters with negative energy: solar feed-in or sign errors, with monthly energy both ways."""
     return restatement.feed_in_meters(latest_readings(spark, base))

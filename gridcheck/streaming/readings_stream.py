@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridcheck.operators import clean as clean_ops
-from gridcheck.operators import report, values, zeros
+from gridcheck.operators import report, silence, values, zeros
 from gridcheck.plans.incremental import CommitLog
 from gridcheck.session import use_wall_clock
 
@@ -186,3 +186,37 @@ def stream_quality_alerts(spark: SparkSession, landing: str, root: str, longer_t
 
     _run(read_landing(spark, landing), root, merge)
     return _latest_table(spark, log, ALERT_SCHEMA)
+
+
+def stream_silent_meters(spark: SparkSession, landing: str, root: str, cadence: DataFrame) -> DataFrame:
+    """Raises an alert while a meter is silent for longer than usual, and closes it when the meter reports again.
+
+    ``cadence`` gives each meter's usual spacing; the limits drawn from it are stored
+    at the first start and stay the same after restarts. Each micro-batch merges its
+    signs of life into the stored spans, which have one row per meter and silence, and
+    publishes the alerts as of the newest arrival. Readings themselves aren't kept.
+    """
+    use_wall_clock(spark)
+    known, log = CommitLog(spark, f"{root}/limits"), CommitLog(spark, f"{root}/silences")
+    if known.last() is None:
+        path = known.new_data_dir(0)
+        silence.silence_limits(cadence).write.parquet(path)
+        known.commit(0, path, "limits")
+    limits = spark.read.parquet(known.last()["data"])
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        if _committed(log, batch_id):
+            return
+        spans, last = silence.signs_of_life(batch, limits), log.last()
+        if last is not None:
+            spans = silence.merged_spans(spans.unionByName(spark.read.parquet(f"{last['data']}/spans")))
+        out = log.new_data_dir(batch_id)
+        spans.write.parquet(f"{out}/spans")
+        silence.silences(spark.read.parquet(f"{out}/spans")).write.parquet(f"{out}/alerts")
+        log.commit(batch_id, out, str(batch_id))
+
+    _run(read_landing(spark, landing), root, merge)
+    last = log.last()
+    if last is None:
+        return silence.silences(spark.createDataFrame([], silence.SPAN_SCHEMA))
+    return spark.read.parquet(f"{last['data']}/alerts")

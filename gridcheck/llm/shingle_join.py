@@ -189,7 +189,10 @@ def _differing(left: np.ndarray, right: np.ndarray) -> np.ndarray:
 
 
 def able_to_link(table: pa.Table, percent: int) -> np.ndarray:
-    """Marks the rows of a block that can be similar enough to one of another group on the other side."""
+    """Marks the rows of a block that can be similar enough to one of another group on the other side.
+
+    Two sets differ in as many shingles as their sizes do, and as their parity maps do.
+    """
     sizes, groups, own = (table[x].to_numpy() for x in ("size", "group", "own"))
     maps = table["parity"].combine_chunks()
     width, words = np.diff(maps.offsets.to_numpy()), maps.flatten().to_numpy()
@@ -201,6 +204,7 @@ def able_to_link(table: pa.Table, percent: int) -> np.ndarray:
             left, right = sides[0][width[sides[0]] == a], sides[1][width[sides[1]] == b]
             apart = _differing(words[start[left][:, None] + np.arange(a)], words[start[right][:, None] + np.arange(b)])
             both = sizes[left][:, None] + sizes[right][None, :]
+            apart = np.maximum(apart, abs(sizes[left][:, None] - sizes[right][None, :]))
             near = (apart * (100 + percent) <= both * (100 - percent)) & (groups[left][:, None] != groups[right][None, :])
             able[left[near.any(1)]] = able[right[near.any(0)]] = True
     return able

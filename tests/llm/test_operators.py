@@ -12,6 +12,7 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -276,6 +277,21 @@ def test_parity_maps_never_hide_similar_sets():
             assert apart > 0 or change == 0 or size == 3
 
 
+def test_a_short_text_is_not_compared_with_a_much_longer_one():
+    pick = np.random.default_rng(7)
+    sets = [pick.integers(0, 2**63, n, np.uint64) for n in (500, 5000, 5000)]
+    sets.append(np.concatenate([sets[2][:4900], pick.integers(0, 2**63, 100, np.uint64)]))
+    table = pa.table({
+        "size": [len(x) for x in sets],
+        "group": [0, 1, 2, 3],
+        "own": [0, 1, 0, 1],
+        "first": [0] * 4,
+        "second": [1] * 4,
+        "parity": [shingle_join.parity_map(x).tolist() for x in sets],
+    })
+    assert shingle_join.able_to_link(table, 85).tolist() == [False, False, True, True]
+
+
 def test_members_of_a_pivot_outside_its_largest_group_are_compared_with_all(spark, monkeypatch):
     # Two families of copies share most words, and single texts lie between them.
     monkeypatch.setattr(shingle_join, "BLOCK", 4)

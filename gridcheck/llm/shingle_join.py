@@ -8,8 +8,8 @@ orders, and the full sets then decide. A parity map of each set, about one bit f
 each shingle, tells at least how many shingles two sets don't share, so that texts
 are moved only for sets that can still be similar enough.
 
-The goal is the groups of linked texts, so equal sets are one node, and no list
-of texts that share a shingle is turned into pairs. Its members are first compared
+The goal is the groups of linked texts, so equal sets are one node, named by its
+least key, and no list of texts that share a shingle is turned into pairs. Its members are first compared
 to one of them, the pivot, which links most groups of copies at once. Where the
 members of a pivot still belong to different groups, those outside its largest
 group are compared with all others in blocks, as matrices: first by parity maps,
@@ -105,7 +105,7 @@ def shingle_frequencies(documents: DataFrame, size: int) -> np.ndarray:
 
 
 def _write_prefixes(documents: DataFrame, path: str, size: int, percent: int) -> None:
-    """Writes each text's node (the hash of its set), set size, parity map and leading shingles under both orders."""
+    """Writes the hash, size and parity map of each text's set and its leading shingles under both orders."""
     frequencies = documents.sparkSession.sparkContext.broadcast(shingle_frequencies(documents, size))
 
     def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -117,28 +117,38 @@ def _write_prefixes(documents: DataFrame, path: str, size: int, percent: int) ->
                     needed = -(-percent * len(own) // 100)
                     lead = len(own) - needed + 1 if len(own) else 0
                     often, second = frequencies.value[_cells(own)], mix(own)
-                    node = mix(np.add.reduce(mix(own), keepdims=True) + np.uint64(len(own)))
+                    whole = mix(np.add.reduce(mix(own), keepdims=True) + np.uint64(len(own)))
                     rows.append((
-                        node.view(np.int64)[0],
+                        whole.view(np.int64)[0],
                         len(own),
                         own[np.lexsort((own, often))[:lead]].view(np.int64),
                         (second[np.lexsort((second, often))[:lead]] >> np.uint64(32)).astype(np.uint32).view(np.int32),
                         parity_map(own),
                     ))
-                node, count, first, other, parity = zip(*rows, strict=True)
+                whole, count, first, other, parity = zip(*rows, strict=True)
                 yield pa.record_batch({
                     "key": some.column(0),
-                    "node": pa.array(node, pa.int64()),
+                    "hash": pa.array(whole, pa.int64()),
                     "size": pa.array(count, pa.int64()),
                     "first": pa.array(first, pa.list_(pa.int64())),
                     "second": pa.array(other, pa.list_(pa.int32())),
                     "parity": pa.array(parity, pa.list_(pa.int64())),
                 })
 
-    kind = "key long, node long, size long, first array<long>, second array<int>, parity array<long>"
+    kind = "key long, hash long, size long, first array<long>, second array<int>, parity array<long>"
     documents.mapInArrow(prefixes, kind).write.parquet(path)
 
 
+def _texts_of(nodes: DataFrame, rows: DataFrame, path: str) -> DataFrame:
+    """The texts of some nodes, which are listed in ``path``.
+
+    Spark then knows how long the list is. It sends a short one to the texts, so that
+    only those asked for are moved.
+    """
+    nodes.select("node").distinct().write.parquet(path)
+    return nodes.sparkSession.read.parquet(path).join(rows.withColumnRenamed("key", "node"), "node")
+
+
 def _verified(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
     """Keeps the pairs of nodes ``a`` and ``b`` whose full sets are similar enough."""
 
@@ -210,7 +220,7 @@ def able_to_link(table: pa.Table, percent: int) -> np.ndarray:
     return able
 
 
-def _linked_in_blocks(around: DataFrame, indexed: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
+def _linked_in_blocks(around: DataFrame, sets: DataFrame, rows: DataFrame, store: str, size: int, percent: int) -> DataFrame:
     """Links between members ``node`` of one pivot ``other`` that are in different groups so far.
 
     Members of a pivot's largest group are compared only with those outside it.
@@ -245,8 +255,11 @@ def _linked_in_blocks(around: DataFrame, indexed: DataFrame, texts: DataFrame, s
     placed = placed.withColumn("with", F.explode(F.sequence(F.lit(0), last)))
     placed = placed.select("other", "node", "group", "own", F.least("own", "with").alias("first"), F.greatest("own", "with").alias("second"))
     kind = "other long, first int, second int, own int, node long, group long"
-    left = placed.join(indexed.select("node", "size", "parity"), "node").groupBy("other", "first", "second").applyInArrow(screen, kind)
-    return left.join(texts, "node").groupBy("other", "first", "second").applyInArrow(compare, "a long, b long").distinct()
+    left = placed.join(sets.select("node", "size", "parity"), "node").groupBy("other", "first", "second").applyInArrow(screen, kind)
+    left.write.parquet(f"{store}/able")
+    left = around.sparkSession.read.parquet(f"{store}/able")
+    left = left.join(_texts_of(left, rows, f"{store}/able_nodes"), "node")
+    return left.groupBy("other", "first", "second").applyInArrow(compare, "a long, b long").distinct()
 
 
 def similar_texts(
@@ -265,9 +278,9 @@ def similar_texts(
     rows = documents.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text")).where("key is not null")
     _write_prefixes(rows, f"{store}/prefixes", size, percent)
     indexed = spark.read.parquet(f"{store}/prefixes")
-    nodes = indexed.where("size > 0").groupBy("node").agg(F.min("key").alias("key"), F.max("size").alias("size"))
-    members = nodes.select("key", "node", "size")
-    lists = indexed.join(members.select("key"), "key", "left_semi").select("node", "size", F.explode("first").alias("shingle"))
+    nodes = indexed.where("size > 0").groupBy("hash").agg(F.min("key").alias("node"))
+    sets = indexed.withColumnRenamed("key", "node")
+    lists = sets.join(nodes.select("node"), "node", "left_semi").select("node", "size", F.explode("first").alias("shingle"))
     shared = lists.withColumn("n", F.count("*").over(Window.partitionBy("shingle"))).where("n > 1").drop("n")
     shared.write.parquet(f"{store}/shared")
     shared = spark.read.parquet(f"{store}/shared")
@@ -278,28 +291,25 @@ def similar_texts(
     met = met.select("node", "size", F.col("pivot.node").alias("other"), F.col("pivot.size").alias("other_size")).checkpoint()
     near = F.least("size", "other_size") * 100 >= F.greatest("size", "other_size") * percent
 
-    own = indexed.join(members.select("key"), "key", "left_semi")
-
     def candidates(found: DataFrame) -> DataFrame:
         """Pairs that can be similar enough and also share a leading shingle under the second order."""
         ordered = found.where(near).where("node <> other").select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b"))
-        left, right = (own.select("node", "size", "parity").toDF(*x) for x in (("a", "n", "left"), ("b", "m", "right")))
+        left, right = (sets.select("node", "size", "parity").toDF(*x) for x in (("a", "n", "left"), ("b", "m", "right")))
         able = ordered.distinct().join(left, "a").join(right, "b").where(_may_link(("n", "left"), ("m", "right"), percent)).select("a", "b")
-        left, right = own.select("node", "second").toDF("a", "left"), own.select("node", "second").toDF("b", "right")
+        left, right = sets.select("node", "second").toDF("a", "left"), sets.select("node", "second").toDF("b", "right")
         return able.join(left, "a").join(right, "b").where(F.arrays_overlap("left", "right")).select("a", "b")
 
-    listed = met.select("node").distinct()
-    texts = rows.join(members.join(listed, "node", "left_semi").select("key", "node"), "key").select("node", "text")
-    texts.write.parquet(f"{store}/texts")
-    texts = spark.read.parquet(f"{store}/texts")
-    links = _verified(candidates(met), texts, size, percent).checkpoint()
+    pairs = candidates(met).checkpoint()
+    ends = pairs.select(F.explode(F.array("a", "b")).alias("node"))
+    links = _verified(pairs, _texts_of(ends, rows, f"{store}/pair_nodes"), size, percent).checkpoint()
     groups = connected_components(links).toDF("node", "group")
     around = met.select("other", "node").join(groups, "node", "left").withColumn("group", F.coalesce("group", "node"))
-    links = links.union(_linked_in_blocks(around, own, texts, size, percent)).checkpoint()
+    links = links.union(_linked_in_blocks(around, sets, rows, store, size, percent)).checkpoint()
     groups = connected_components(links).toDF("node", "group")
-    placed = indexed.select("key", "node", "size").join(groups, "node", "left").withColumn("group", F.coalesce("group", "node"))
-    least = placed.where("size > 0").groupBy("group").agg(F.min("key").alias("least"))
+    # A group goes by its least node, and a node by its least key.
+    least = nodes.join(groups, "node", "left").select("hash", F.coalesce("group", "node").alias("least"))
+    placed = indexed.select("key", "hash", "size").join(least, "hash", "left")
     component = F.when(F.col("size") > 0, F.col("least")).otherwise(F.col("key"))
-    return placed.join(least, "group", "left").select(
+    return placed.select(
         F.col("key").alias(key), F.col("size").alias("n_shingles"), component.alias("component_id")
     )

@@ -79,6 +79,18 @@ def test_files_that_land_later_on_a_finished_day_are_reported(spark):
     assert done.count() == 2 and done.exceptAll(full).count() == 0
 
 
+def test_a_long_backlog_of_files_is_reported_in_few_steps(spark):
+    base, root, days = _folder(spark), _folder(spark), 130
+    lines = [(2 * d + k, f"M{d}.txt", k, ("node;timestamp;kwh", "A;01.01.2020;1,0")[k]) for d in range(days) for k in (0, 1)]
+    spark.createDataFrame(lines, "line_id long, file_name string, line_no int, text string").write.parquet(f"{base}/meter_lines.parquet")
+    names = [(f"M{d}.txt", 50, DAY + timedelta(days=d)) for d in range(days)]
+    kind = "file_name string, size_bytes long, landed_at timestamp_ntz"
+    spark.createDataFrame(names, kind).write.parquet(f"{base}/meter_files.parquet")
+    done = incremental.file_report_restart(spark, base, root=root)
+    assert done.select("node").distinct().count() == done.count() == days
+    assert len(incremental.CommitLog(spark, root).records()) == 4
+
+
 def test_a_faulty_reading_outside_the_window_leaves_the_deviation_alone(spark):
     use_wall_clock(spark)
     usual = [(h, 1.0 + 0.01 * (h % 2)) for h in range(48)]

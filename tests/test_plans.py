@@ -1,10 +1,13 @@
 """Physical-plan properties: built-in expressions only, pushdown, and shuffles."""
 
 import re
+from datetime import datetime, timedelta
 
 import pytest
 
+from gridcheck.operators import ordering, values
 from gridcheck.plans import files, grid, integration, readings
+from gridcheck.session import use_wall_clock
 
 
 def plan(df) -> str:
@@ -65,3 +68,13 @@ def test_report_detectors_read_one_partitioned_copy(spark, sf001):
     keys = set(re.findall(r"Exchange hashpartitioning\((node#\d+, _b#\d+)L?, \d+\), REPARTITION_BY_COL", p))
     assert len(keys) == 1
     assert p.count("InMemoryTableScan") >= 4
+
+
+def test_spikes_among_many_readings_are_interpolated_in_many_tasks(spark, monkeypatch):
+    use_wall_clock(spark)
+    monkeypatch.setattr(ordering, "ROWS_PER_TASK", 20)
+    rows = [(k, "A", datetime(2020, 1, 1) + timedelta(hours=k), float(k), k % 100 == 50) for k in range(1000)]
+    points = spark.createDataFrame(rows, "seq long, node string, ts timestamp_ntz, kwh double, is_spike boolean")
+    found = values.spike_interpolation(points, rows=1000)
+    assert "REPARTITION_BY_NUM" in found._jdf.queryExecution().toString()
+    assert {r.seq: r.filled_kwh for r in found.collect()} == {k: float(k) for k in range(50, 1000, 100)}

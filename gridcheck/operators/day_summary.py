@@ -17,16 +17,16 @@ from gridcheck.operators.ordering import DAY, by_meter_day
 _KEY = ["node", DAY]
 
 
-def day_summaries(clean: DataFrame, step_us: int = HOUR_US, longer_than: int = 6) -> DataFrame:
+def day_summaries(clean: DataFrame, step_us: int = HOUR_US, longer_than: int = 6, rows: int = 0) -> DataFrame:
     """Summarises every meter's readings of each day.
 
     ``phases`` lists the distinct times of the day by their offset within the grid
     step. ``lead`` and ``trail`` are the zeros before the first and after the last
     other reading, and ``inner_runs`` counts longer runs between them. On a day of
     zeros alone (``others`` is 0) both ends are the whole day. The readings are
-    shuffled once.
+    shuffled once, to as many tasks as about ``rows`` of them need.
     """
-    rows = by_meter_day(clean)
+    rows = by_meter_day(clean, rows)
     order = Window.partitionBy(*_KEY).orderBy("ts", "seq").rowsBetween(Window.unboundedPreceding, 0)
     zero = F.coalesce(F.col("kwh") == 0, F.lit(False))
     # Zeros between two other readings share the number of other readings before them.

@@ -3,7 +3,7 @@
 import random
 from datetime import datetime, timedelta
 
-from gridcheck.operators import day_summary, report, values
+from gridcheck.operators import day_summary, ordering, report, values
 from gridcheck.operators.clean import clean_readings
 from gridcheck.plans import files, readings
 from gridcheck.session import read_table, use_wall_clock
@@ -42,3 +42,13 @@ def test_feed_report_of_the_odd_tables(spark, odd):
 def test_file_report_of_the_odd_tables(spark, odd):
     tables = [read_table(spark, odd, name) for name in ("meter_lines", "meter_files")]
     _same(files.node_quality_report(spark, odd), files.file_quality_report(*tables))
+
+
+def test_many_readings_are_summarised_in_many_tasks(spark, monkeypatch):
+    use_wall_clock(spark)
+    monkeypatch.setattr(ordering, "ROWS_PER_TASK", 20)
+    rows = [(k, "A", datetime(2020, 1, 1) + timedelta(hours=k), float(k % 7)) for k in range(1000)]
+    clean = spark.createDataFrame(rows, "seq long, node string, ts timestamp_ntz, kwh double")
+    assert ordering.by_meter_day(clean, 1000).rdd.getNumPartitions() == 50
+    days = day_summary.day_summaries(clean, rows=1000)
+    assert days.exceptAll(day_summary.day_summaries(clean)).isEmpty() and days.count() == 42

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from gridcheck.functions import HOUR_US, epoch_us
 from gridcheck.operators.ordering import DAY, by_meter_day
+from gridcheck.session import stored
 
 _KEY = ["node", DAY]
 
@@ -110,4 +111,6 @@ def spike_candidates(clean: DataFrame, days: DataFrame, stats: DataFrame, z: flo
     reach = F.greatest(F.col("max_kwh") - F.col("mean_kwh"), F.col("mean_kwh") - F.col("min_kwh"))
     # A little less than the band, so that rounding never hides a day.
     wide = days.join(stats, "node").where(reach > F.col("std_kwh") * (z * (1 - 1e-9))).select(*_KEY)
+    # Stored, these few days have a known size, so that the readings need no shuffle to meet them.
+    wide = stored(wide, "spike_days")
     return clean.withColumn(DAY, F.floor(epoch_us("ts") / F.lit(24 * HOUR_US)).cast("long")).join(wide, _KEY, "left_semi")

@@ -31,3 +31,25 @@ def test_more_shuffled_bytes_make_more_tasks(spark):
     rows = spark.range(4_000_000).select(*numbers).repartition("n0", "n1", "n2", "n3")
     tasks = rows.select(F.spark_partition_id()).distinct().count()
     assert tasks > int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def test_report_stream_summarises_only_the_days_of_a_batch(spark, monkeypatch):
+    first = [(i, n, i, -1.0 if i % 50 == 3 else float(i % 7 > 0)) for i in range(0, 240, 2) for n in ("a", "b")]
+    # The second batch has a late row for the third day of one meter and a new day of the other.
+    second = [(9, "a", 51, -2.0), (900, "b", 500, 1.0)]
+    summarised = []
+    summaries = day_summary.day_summaries
+
+    def counted(rows, *args, **kwargs):
+        summarised.append(rows.count())
+        return summaries(rows, *args, **kwargs)
+
+    monkeypatch.setattr(day_summary, "day_summaries", counted)
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for rows in (first, second):
+        _readings(spark, rows).coalesce(1).write.mode("append").parquet(f"{root}/landing")
+        got = readings_stream.stream_node_report(spark, f"{root}/landing", f"{root}/job")
+    assert summarised == [240, 12 + 2]
+    everything = _readings(spark, first + second)
+    want = report.quality_report(everything, clean.clean_readings(everything), values.negatives_by_source_order(everything))
+    assert sorted(map(str, got.collect())) == sorted(map(str, want.collect()))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from gridcheck.functions import HOUR_US, epoch_us, from_epoch_us
 from gridcheck.operators.ordering import with_next_distinct_ts
+from gridcheck.session import stored
 
 _CHUNK = 720  # hours that one row of an expanded span holds at most
 
@@ -47,6 +48,7 @@ def gap_filled_hourly(latest: DataFrame, stats: DataFrame, cadence: DataFrame, z
         F.when(F.col("kwh").isNotNull() & ~F.coalesce(spike, F.lit(False)), F.col("kwh") * 3600 / F.greatest("_s", F.lit(1))).alias("rate"),
     )
     measured = _expanded(rows.where(F.col("rate").isNotNull())).groupBy("node", "h").agg(F.avg("rate").alias("kwh"))
+    measured = stored(measured, "measured_hours")
     bounds = rows.groupBy("node").agg(F.min("a").alias("first"), F.max("b").alias("end"))
     inside = measured.groupBy("node").agg(F.min("h").alias("low"), F.max("h").alias("high"))
     return _filled(measured, bounds.join(inside, "node", "left"))
@@ -55,13 +57,13 @@ def gap_filled_hourly(latest: DataFrame, stats: DataFrame, cadence: DataFrame, z
 def _filled(measured: DataFrame, bounds: DataFrame) -> DataFrame:
     """Measured hours with the runs between, before and after them."""
     hour = lambda h: from_epoch_us(h * HOUR_US)
-    following = with_next_distinct_ts(measured.select("node", "h", "kwh", hour(F.col("h")).alias("ts")))
-    gaps = following.select("node", "kwh", (F.col("h") + 1).alias("a"), F.floor(epoch_us("next_ts") / HOUR_US).alias("b"))
-    gaps = gaps.where(F.col("a") < F.col("b"))
-    right = measured.select("node", F.col("h").alias("b"), F.col("kwh").alias("_next"))
-    inner = _expanded(gaps.join(right, ["node", "b"]))
+    following = with_next_distinct_ts(measured.select("node", "h", "kwh", hour(F.col("h")).alias("ts")), also=["kwh"])
+    gaps = following.select(
+        "node", "kwh", "next_kwh", (F.col("h") + 1).alias("a"), F.floor(epoch_us("next_ts") / HOUR_US).alias("b")
+    )
+    inner = _expanded(gaps)
     share = (F.col("h") - F.col("a") + 1) / (F.col("b") - F.col("a") + 1)
-    inner = inner.withColumn("kwh", F.col("kwh") + (F.col("_next") - F.col("kwh")) * share)
+    inner = inner.withColumn("kwh", F.col("kwh") + (F.col("next_kwh") - F.col("kwh")) * share)
     span = lambda a, b: F.struct(a.alias("a"), b.alias("b"))
     edges = F.array(
         span(F.col("first"), F.coalesce("low", "end")), span(F.coalesce(F.col("high") + 1, F.col("end")), F.col("end"))

@@ -53,3 +53,19 @@ def test_report_stream_summarises_only_the_days_of_a_batch(spark, monkeypatch):
     everything = _readings(spark, first + second)
     want = report.quality_report(everything, clean.clean_readings(everything), values.negatives_by_source_order(everything))
     assert sorted(map(str, got.collect())) == sorted(map(str, want.collect()))
+
+
+def test_series_of_one_meter_stays_spread_over_tasks(spark):
+    base = _tables(_readings(spark, [(i, "a", i, float(i % 5)) for i in range(2000)]))
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    old = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        detail = readings.node_detail(spark, base, "a")
+        per_task = detail.groupBy(F.spark_partition_id()).count().collect()
+    finally:
+        for name, value in old.items():
+            spark.conf.set(name, value)
+    assert sum(r["count"] for r in per_task) == 2000
+    assert len(per_task) > 1

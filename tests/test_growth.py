@@ -69,3 +69,12 @@ def test_series_of_one_meter_stays_spread_over_tasks(spark):
             spark.conf.set(name, value)
     assert sum(r["count"] for r in per_task) == 2000
     assert len(per_task) > 1
+
+
+def test_subtree_sums_compute_their_values_once(spark):
+    tree = spark.createDataFrame([("r", None, 0), ("a", "r", 1), ("b", "a", 2)], "bus_i string, parent string, hops int")
+    own = spark.range(6).groupBy(F.when(F.col("id") < 2, "a").otherwise("b").alias("bus_i")).agg(F.sum("id").alias("x"))
+    sums = feeder_tree.subtree_sums(tree, own, ["x"])
+    assert {r.bus_i: r.x for r in sums.collect()} == {"b": 14, "a": 15, "r": 15}
+    # The sums are read from stored files, not computed from the values again.
+    assert len(sums.inputFiles()) > 0

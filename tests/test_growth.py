@@ -71,6 +71,14 @@ def test_series_of_one_meter_stays_spread_over_tasks(spark):
     assert len(per_task) > 1
 
 
+@pytest.mark.parametrize("job", ["hourly_totals_upsert", "readings_latest_upsert"])
+def test_long_backlog_takes_few_steps(spark, job):
+    base = _tables(_readings(spark, [(i, "a", 24 * i, 1.0) for i in range(800)]))
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    assert getattr(incremental, job)(spark, base, root).count() == 800
+    assert len(incremental.CommitLog(spark, root).records()) <= incremental.BACKLOG_STEPS
+
+
 def test_subtree_sums_compute_their_values_once(spark):
     tree = spark.createDataFrame([("r", None, 0), ("a", "r", 1), ("b", "a", 2)], "bus_i string, parent string, hops int")
     own = spark.range(6).groupBy(F.when(F.col("id") < 2, "a").otherwise("b").alias("bus_i")).agg(F.sum("id").alias("x"))

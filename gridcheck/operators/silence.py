@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from gridcheck.functions import epoch_us, from_epoch_us
 
+_STRETCH = 4096  # slots that are joined in one window
+
 SPAN_SCHEMA = "node string, limit_us bigint, first_us bigint, last_us bigint"
 
 
@@ -24,24 +26,27 @@ def signs_of_life(readings: DataFrame, limits: DataFrame, other_us: int = 6 * 3_
     """Spans of the arrival times of a batch; meters without a limit have ``other_us``.
 
     Times in one slot as long as the limit always belong together, so they are
-    summed up before the shuffle, and no task sees all rows of a busy meter.
+    summed up before the shuffle. Slots are joined within stretches of many slots
+    first, so that no task sees all slots of a busy meter.
     """
     rows = readings.join(limits, "node", "left").select(
         "node", F.coalesce("limit_us", F.lit(other_us)).alias("limit_us"), epoch_us("received_at").alias("_us")
     )
     slot = F.floor(F.col("_us") / F.greatest("limit_us", F.lit(1)))
     slots = rows.groupBy("node", "limit_us", slot.alias("_slot")).agg(F.min("_us").alias("first_us"), F.max("_us").alias("last_us"))
-    return merged_spans(slots.drop("_slot"))
+    stretches = slots.withColumn("_stretch", F.floor(F.col("_slot") / _STRETCH)).drop("_slot")
+    return merged_spans(merged_spans(stretches, "_stretch").drop("_stretch"))
 
 
-def merged_spans(spans: DataFrame) -> DataFrame:
-    """Joins spans of a meter that overlap or follow each other within its limit."""
-    order = Window.partitionBy("node").orderBy("first_us", "last_us")
+def merged_spans(spans: DataFrame, *within: str) -> DataFrame:
+    """Joins spans of a meter that overlap or follow each other within its limit, on request only those of equal ``within``."""
+    order = Window.partitionBy("node", *within).orderBy("first_us", "last_us")
     reach = F.max("last_us").over(order.rowsBetween(Window.unboundedPreceding, -1))
     apart = F.coalesce(F.col("first_us") > F.col("_reach") + F.col("limit_us"), F.lit(True)).cast("int")
     joined = spans.withColumn("_reach", reach).withColumn("_apart", apart)
     joined = joined.withColumn("_span", F.sum("_apart").over(order.rowsBetween(Window.unboundedPreceding, 0)))
-    return joined.groupBy("node", "limit_us", "_span").agg(F.min("first_us").alias("first_us"), F.max("last_us").alias("last_us")).drop("_span")
+    joined = joined.groupBy("node", *within, "limit_us", "_span")
+    return joined.agg(F.min("first_us").alias("first_us"), F.max("last_us").alias("last_us")).drop("_span")
 
 
 def silences(spans: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from gridcheck.operators import clean, day_summary, feeder_tree, report, values
+from gridcheck.operators import clean, day_summary, feeder_tree, report, silence, values
 from gridcheck.plans import incremental, readings
 from gridcheck.session import use_wall_clock
 from gridcheck.streaming import readings_stream
@@ -86,3 +86,21 @@ def test_subtree_sums_compute_their_values_once(spark):
     assert {r.bus_i: r.x for r in sums.collect()} == {"b": 14, "a": 15, "r": 15}
     # The sums are read from stored files, not computed from the values again.
     assert len(sums.inputFiles()) > 0
+
+
+def test_slots_of_a_busy_meter_are_joined_in_stretches(spark, monkeypatch):
+    seen = []
+    merged = silence.merged_spans
+
+    def counted(spans, *within):
+        if not within:
+            seen.append(spans.count())
+        return merged(spans, *within)
+
+    monkeypatch.setattr(silence, "merged_spans", counted)
+    hours = [h for h in range(20_000) if h != 9_000 and not 12_000 < h < 12_010]
+    limits = spark.createDataFrame([("a", 2 * 3_600_000_000)], "node string, limit_us bigint")
+    got = silence.signs_of_life(_readings(spark, [(i, "a", h, 1.0) for i, h in enumerate(hours)]), limits)
+    # One silence of ten hours; the missing hour is within the limit.
+    assert got.count() == 2
+    assert seen == [4]  # three stretches of 4,096 slots, one of them with the silence

@@ -104,3 +104,17 @@ def test_slots_of_a_busy_meter_are_joined_in_stretches(spark, monkeypatch):
     # One silence of ten hours; the missing hour is within the limit.
     assert got.count() == 2
     assert seen == [4]  # three stretches of 4,096 slots, one of them with the silence
+
+
+def test_large_files_are_read_in_small_parts(spark):
+    use_wall_clock(spark)
+    path = f"{tempfile.mkdtemp(prefix='run-', dir='/tmp')}/numbers"
+    numbers = spark.range(5_000_000).select(F.xxhash64("id").alias("n"))
+    numbers.coalesce(1).write.option("parquet.block.size", 4 << 20).parquet(path)
+    old = spark.conf.get("spark.sql.files.minPartitionNum", None)
+    try:
+        # As with very large tables, the number of cores doesn't make the parts smaller.
+        spark.conf.set("spark.sql.files.minPartitionNum", "1")
+        assert spark.read.parquet(path).rdd.getNumPartitions() > 2
+    finally:
+        spark.conf.unset("spark.sql.files.minPartitionNum") if old is None else spark.conf.set("spark.sql.files.minPartitionNum", old)

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridcheck.functions import HOUR_US, epoch_us, from_epoch_us
-from gridcheck.operators.ordering import with_next_distinct_ts
+from gridcheck.operators.ordering import DAY, with_next_across_days, with_next_in_day
 from gridcheck.session import stored
 
 _CHUNK = 720  # hours that one row of an expanded span holds at most
@@ -47,17 +47,20 @@ def gap_filled_hourly(latest: DataFrame, stats: DataFrame, cadence: DataFrame, z
         (start + F.greatest(F.lit(1), F.ceil(F.col("_s") / 3600))).alias("b"),
         F.when(F.col("kwh").isNotNull() & ~F.coalesce(spike, F.lit(False)), F.col("kwh") * 3600 / F.greatest("_s", F.lit(1))).alias("rate"),
     )
-    measured = _expanded(rows.where(F.col("rate").isNotNull())).groupBy("node", "h").agg(F.avg("rate").alias("kwh"))
-    measured = stored(measured, "measured_hours")
+    hours = _expanded(rows.where(F.col("rate").isNotNull())).select("node", "h", "rate", F.floor(F.col("h") / 24).alias(DAY))
+    # Dealt by day, the hours find the next measured one without another shuffle.
+    measured = hours.repartition("node", DAY).groupBy("node", DAY, "h").agg(F.avg("rate").alias("kwh"))
+    measured = measured.withColumn("ts", from_epoch_us(F.col("h") * HOUR_US))
+    measured = stored(with_next_in_day(measured, also=["kwh"]), "measured_hours")
     bounds = rows.groupBy("node").agg(F.min("a").alias("first"), F.max("b").alias("end"))
     inside = measured.groupBy("node").agg(F.min("h").alias("low"), F.max("h").alias("high"))
     return _filled(measured, bounds.join(inside, "node", "left"))
 
 
 def _filled(measured: DataFrame, bounds: DataFrame) -> DataFrame:
-    """Measured hours with the runs between, before and after them."""
+    """Measured hours, which know the next one of their day, with the runs between, before and after them."""
     hour = lambda h: from_epoch_us(h * HOUR_US)
-    following = with_next_distinct_ts(measured.select("node", "h", "kwh", hour(F.col("h")).alias("ts")), also=["kwh"])
+    following = with_next_across_days(measured, also=["kwh"])
     gaps = following.select(
         "node", "kwh", "next_kwh", (F.col("h") + 1).alias("a"), F.floor(epoch_us("next_ts") / HOUR_US).alias("b")
     )

@@ -6,7 +6,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from gridcheck.operators import clean, day_summary, feeder_tree, report, silence, values
+from gridcheck.operators import clean, day_summary, feeder_tree, ordering, report, silence, values
 from gridcheck.plans import incremental, readings
 from gridcheck.session import use_wall_clock
 from gridcheck.streaming import readings_stream
@@ -118,3 +118,11 @@ def test_large_files_are_read_in_small_parts(spark):
         assert spark.read.parquet(path).rdd.getNumPartitions() > 2
     finally:
         spark.conf.unset("spark.sql.files.minPartitionNum") if old is None else spark.conf.set("spark.sql.files.minPartitionNum", old)
+
+
+def test_hourly_series_shuffles_no_stored_reading_again(spark):
+    rows = _readings(spark, [(i, n, 5 * i, float(i)) for i in range(40) for n in ("a", None)]).select("node", "ts", "kwh")
+    kept = ordering.with_next_in_day(rows, also=["kwh"]).localCheckpoint()
+    got, want = ordering.with_next_across_days(kept, also=["kwh"]), ordering.with_next_distinct_ts(rows, also=["kwh"])
+    assert sorted(map(str, got.select(want.columns).collect())) == sorted(map(str, want.collect()))
+    assert got.where("next_ts is null").count() == 1

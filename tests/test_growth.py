@@ -126,3 +126,17 @@ def test_hourly_series_shuffles_no_stored_reading_again(spark):
     got, want = ordering.with_next_across_days(kept, also=["kwh"]), ordering.with_next_distinct_ts(rows, also=["kwh"])
     assert sorted(map(str, got.select(want.columns).collect())) == sorted(map(str, want.collect()))
     assert got.where("next_ts is null").count() == 1
+
+
+def test_step_merges_its_rows_without_matching_them_by_id(spark):
+    base = _tables(_readings(spark, [(i, "a", i, 1.0) for i in range(50)] + [(None, "a", 3, 5.0), (7, "a", 7, 1.0)]))
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    plans = []
+
+    def merge(stored, new):
+        plans.append(new._jdf.queryExecution().toString())
+        return new if stored is None else stored.unionByName(new)
+
+    rows = spark.read.parquet(f"{base}/meter_readings.parquet")
+    assert incremental.run_merge_job(spark, root, rows, ("received_at", "seq"), merge, None).count() == 51
+    assert plans and not any("Join" in plan for plan in plans)

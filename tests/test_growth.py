@@ -140,3 +140,15 @@ def test_step_merges_its_rows_without_matching_them_by_id(spark):
     rows = spark.read.parquet(f"{base}/meter_readings.parquet")
     assert incremental.run_merge_job(spark, root, rows, ("received_at", "seq"), merge, None).count() == 51
     assert plans and not any("Join" in plan for plan in plans)
+
+
+def test_report_is_put_together_without_sorting_every_table(spark):
+    rows = [(i, n, i + 3 * (i > 60), v) for n in ("a", "b") for i, v in enumerate([5.0, -1.0, 4.0, 0.0] * 9 + [0.0] * 9 + [5.0] * 90 + [900.0])]
+    feed = _readings(spark, rows + [(999, "c", 1, 2.0)])
+    negatives = values.negatives_by_source_order(feed)
+    usable = clean.clean_readings(feed)
+    got = report.report_from_days(feed.select("node"), usable, day_summary.day_summaries(usable).localCheckpoint(), negatives)
+    assert "Join" not in got._jdf.queryExecution().optimizedPlan().toString()
+    want = report.quality_report(feed.select("node"), usable, negatives)
+    assert sorted(map(str, got.collect())) == sorted(map(str, want.collect()))
+    assert {r.node: len(r.anomalies) for r in got.collect()} == {"a": 4, "b": 4, "c": 0}

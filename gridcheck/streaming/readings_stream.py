@@ -5,9 +5,9 @@ Readings arrive as Parquet files in a landing folder and are read with
 one folder below the shared checkpoint folder; a restart with the same folder
 resumes where the last committed micro-batch ended.
 
-* Totals per reading time are a streaming aggregation whose running sums live
-  in Spark's state store. No watermark is set, so a reading counts however late
-  it arrives; the state holds one row per distinct reading time.
+* Totals per reading time are stored as a table, to which each micro-batch adds its
+  own sums. A reading counts however late it arrives, and no task holds running sums
+  in memory between batches.
 * The report and the zero-run alerts depend on a meter's whole series, so each
   micro-batch appends its rows to a stored readings table and replaces the report
   rows and alerts of the meters that received rows. The report is put together from
@@ -46,10 +46,9 @@ def read_landing(spark: SparkSession, landing: str, files_per_trigger: int = 1)
     )
 
 
-def _run(stream: DataFrame, root: str, handler, mode: str = "append") -> None:
+def _run(stream: DataFrame, root: str, handler) -> None:
     q = (
-        stream.writeStream.outputMode(mode)
-        .option("checkpointLocation", f"{root}/checkpoint")
+        stream.writeStream.option("checkpointLocation", f"{root}/checkpoint")
         .foreachBatch(handler)
         .trigger(availableNow=True)
         .start()
@@ -75,22 +74,18 @@ def stream_hourly_totals(spark: SparkSession, landing: str, root: str, files_per
     """Keeps the all-meter totals per reading time current as files land."""
     use_wall_clock(spark)
     log = CommitLog(spark, f"{root}/hourly")
-    clean = clean_ops.clean_readings(read_landing(spark, landing, files_per_trigger))
-    totals = clean.groupBy("ts").agg(F.coalesce(F.sum("kwh"), F.lit(0.0)).alias("total_kwh"))
 
-    def merge(updated: DataFrame, batch_id: int) -> None:
+    def merge(batch: DataFrame, batch_id: int) -> None:
         if _committed(log, batch_id):
             return
+        month = F.date_format("ts", "yyyy-MM").alias("year_month")
+        new = clean_ops.clean_readings(batch).select("ts", F.coalesce("kwh", F.lit(0.0)).alias("total_kwh"), month)
+        table = _latest_table(spark, log, HOURLY_SCHEMA).unionByName(new)
         out = log.new_data_dir(batch_id)
-        # Written first: each use of the batch itself would run the aggregation again.
-        updated.select("ts", "total_kwh", F.date_format("ts", "yyyy-MM").alias("year_month")).write.parquet(f"{out}-changed")
-        changed = spark.read.schema(HOURLY_SCHEMA).parquet(f"{out}-changed")
-        stored = _latest_table(spark, log, HOURLY_SCHEMA)
-        table = stored.join(changed.select("ts"), "ts", "left_anti").unionByName(changed)
-        table.write.parquet(out)
+        table.groupBy("ts", "year_month").agg(F.sum("total_kwh").alias("total_kwh")).write.parquet(out)
         log.commit(batch_id, out, str(batch_id))
 
-    _run(totals, root, merge, "update")
+    _run(read_landing(spark, landing, files_per_trigger), root, merge)
     return _latest_table(spark, log, HOURLY_SCHEMA)
 
 

@@ -1,6 +1,7 @@
 """Work that must not pile up in one task or be done again as the tables grow."""
 
 import datetime as dt
+import os
 import tempfile
 
 import pytest
@@ -152,3 +153,12 @@ def test_report_is_put_together_without_sorting_every_table(spark):
     want = report.quality_report(feed.select("node"), usable, negatives)
     assert sorted(map(str, got.collect())) == sorted(map(str, want.collect()))
     assert {r.node: len(r.anomalies) for r in got.collect()} == {"a": 4, "b": 4, "c": 0}
+
+
+def test_live_totals_hold_no_sums_in_memory_between_batches(spark):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for rows in ([(1, "a", 0, 1.0), (2, "b", 0, 2.0), (3, "a", 1, None)], [(4, "c", 0, 4.0), (5, "a", 2, 8.0)]):
+        _readings(spark, rows).coalesce(1).write.mode("append").parquet(f"{root}/landing")
+        got = readings_stream.stream_hourly_totals(spark, f"{root}/landing", f"{root}/job")
+    assert [(r.ts.hour, r.total_kwh) for r in got.orderBy("ts").collect()] == [(0, 7.0), (1, 0.0), (2, 8.0)]
+    assert not os.path.exists(f"{root}/job/checkpoint/state")

@@ -15,13 +15,16 @@ import base64
 import re
 import zlib
 from collections.abc import Iterator
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gridcheck.llm.hashing import flat
 from gridcheck.llm.workers import ship_library
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -30,6 +33,7 @@ _WHITE = "\t-\r \x85\xa0  -     　"
 _WORD = re.compile(f" ?[^{_WHITE}]+|[{_WHITE}]+(?![^{_WHITE}])|[{_WHITE}]+")
 BLOCK_BYTES = 16 << 20
 BLOCKS_PER_PART = 4  # text blocks for each part of the distinct words
+_PORTION = 2 << 20  # bytes of text whose words a task holds as Python objects
 _END = b"\xff"  # occurs in no UTF-8 text
 
 
@@ -55,20 +59,35 @@ def _encoding(file: str, pattern: str) -> tiktoken.Encoding:
     return _ENCODINGS[file, pattern]
 
 
-def _distinct(texts: pa.ChunkedArray) -> list[bytes]:
+def _portions(texts: pa.ChunkedArray) -> Iterator[pa.Array]:
+    """Some texts at a time, so that only their words become Python objects."""
+    for chunk in texts.chunks:
+        ends = np.cumsum(np.diff(flat(chunk)[1]))
+        cuts = np.flatnonzero(np.diff(ends // _PORTION)) + 1
+        for at, end in pairwise([0, *cuts.tolist(), len(chunk)]):
+            yield chunk.slice(at, end - at)
+
+
+def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """All words of the texts in order, and how many each text has."""
+    found = [_WORD.findall(text.as_py()) for text in texts]
+    return pa.array(list(chain.from_iterable(found)), pa.string()), np.array([len(x) for x in found], np.int64)
+
+
+def _distinct(texts: pa.ChunkedArray) -> pa.Array:
     """The distinct words of a block in a fixed order."""
-    found: set[str] = set()
-    for text in texts:
-        found.update(_WORD.findall(text.as_py()))
-    return sorted(word.encode() for word in found)
+    found = [pc.unique(_words(some)[0]) for some in _portions(texts)]
+    words = pc.unique(pa.concat_arrays([pa.array([], pa.string()), *found]))
+    return words.take(pc.sort_indices(words))
 
 
-def _deal(words: list[bytes], parts: int) -> list[list[bytes]]:
-    """Deals sorted words to parts by checksum, in the same order each time."""
-    out: list[list[bytes]] = [[] for _ in range(parts)]
-    for word in words:
-        out[zlib.crc32(word) % parts].append(word)
-    return out
+def _deal(words: pa.Array, parts: int) -> list[np.ndarray]:
+    """Deals words to parts by checksum: the places of each part's words, in ascending order."""
+    data, offsets = flat(words)
+    sums = (zlib.crc32(data[a:b]) % parts for a, b in pairwise(offsets.tolist()))
+    part = np.fromiter(sums, np.int64, len(words))
+    order = np.argsort(part, kind="stable")
+    return np.split(order, np.searchsorted(part[order], np.arange(1, parts)))
 
 
 def encode(
@@ -88,12 +107,13 @@ def encode(
     dealt = rows.withColumn("block", block).repartition(blocks, "block")
 
     def list_words(table: pa.Table) -> pa.Table:
-        lists = _deal(_distinct(table["text"]), parts)
+        words = _distinct(table["text"])
+        lists = [words.take(pa.array(x)).cast(pa.binary()) for x in _deal(words, parts)]
         return pa.table(
             {
                 "block": pa.array([table["block"][0].as_py()] * parts, pa.int32()),
                 "part": pa.array(range(parts), pa.int32()),
-                "words": pa.array([zlib.compress(_END.join(x), 6) if x else None for x in lists], pa.binary()),
+                "words": pa.array([zlib.compress(_END.join(x.to_pylist()), 6) if len(x) else None for x in lists], pa.binary()),
             }
         )
 
@@ -111,16 +131,24 @@ def encode(
         return pa.table({"block": table["block"], "part": table["part"], "ids": pa.array(out, pa.binary())})
 
     def replace(texts: pa.Table, lists: pa.Table) -> pa.Table:
-        words, known = _deal(_distinct(texts["text"]), parts), {}
+        words = _distinct(texts["text"])
+        places, held, size = _deal(words, parts), [np.zeros(0, "<u4")], 0
+        count, start = np.zeros(len(words), np.int64), np.zeros(len(words), np.int64)
         for part, packed in zip(lists["part"].to_pylist(), lists["ids"], strict=True):
             numbers = np.frombuffer(zlib.decompress(packed.as_py()), np.uint8).reshape(4, -1).T.copy().view("<u4").ravel()
-            own, at = [word.decode() for word in words[part]], len(words[part])
-            words[part] = []
-            ids = numbers[at:].tobytes()
-            ends = np.cumsum(numbers[:at], dtype=np.int64) * 4
-            known.update(zip(own, (ids[a:b] for a, b in zip([0, *ends[:-1].tolist()], ends.tolist(), strict=True)), strict=True))
-        found = [b"".join([known[word] for word in _WORD.findall(text.as_py())]) for text in texts["text"]]
-        return pa.table({key: texts[key], "ids": pa.array(found, pa.large_binary()).cast(pa.binary())})
+            own = numbers[: len(places[part])].astype(np.int64)
+            count[places[part]], start[places[part]] = own, size + np.cumsum(own) - own
+            held.append(numbers[len(own) :])
+            size += len(held[-1])
+        ids, out = np.concatenate(held), []
+        for some in _portions(texts["text"]):
+            found, each = _words(some)
+            at = pc.index_in(found, words).to_numpy()
+            ends = np.cumsum(count[at])
+            own = ids[np.repeat(start[at] - ends + count[at], count[at]) + np.arange(ends[-1] if len(ends) else 0)]
+            offsets = 4 * np.append(0, ends)[np.append(0, np.cumsum(each))]
+            out.append(pa.Array.from_buffers(pa.binary(), len(some), [None, pa.py_buffer(offsets.astype("<i4")), pa.py_buffer(own)]))
+        return pa.table({key: texts[key], "ids": pa.chunked_array(out, pa.binary())})
 
     kind = documents.schema[key].dataType.simpleString()
     lists = dealt.groupBy("block").applyInArrow(list_words, "block int, part int, words binary")

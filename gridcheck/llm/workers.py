@@ -10,6 +10,9 @@ from pyspark.sql import SparkSession
 
 import gridcheck
 
+#: Bytes of rows that pass between Spark and a Python worker at a time; both hold several copies of them.
+BATCH_BYTES = 4 << 20
+
 _SHIPPED: set[str] = set()
 
 
@@ -18,8 +21,10 @@ def ship_library(spark: SparkSession) -> None:
 
     Workers do not see the modules of the program that runs the queries unless
     they are installed everywhere. A library that was itself shipped as an archive
-    is there already.
+    is there already. Rows go to the workers in batches of about :data:`BATCH_BYTES`,
+    however long their texts are.
     """
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
     context, root = spark.sparkContext, Path(gridcheck.__file__).parent
     if context.applicationId in _SHIPPED or not root.is_dir():
         return

@@ -29,6 +29,7 @@ from gridcheck.llm import (
     text_quality,
     token_shards,
     warc,
+    workers,
 )
 from gridcheck.operators import components
 from gridcheck.session import run_dir
@@ -396,3 +397,11 @@ def test_only_sources_below_target_are_repeated(spark):
     assert fitted["a"] == 400 and all(399 <= n <= 401 for n in fitted.values())
     weighted = shares(mixing.mix_sources(frame, levels, {("a",): 2.0}, extra_share=None, min_epochs=1))
     assert weighted["d"] == 250 and abs(weighted["a"] - 500) <= 1 and abs(weighted["b"] - 250) <= 1
+
+
+def test_long_texts_reach_the_workers_in_small_batches(spark):
+    workers.ship_library(spark)
+    texts = spark.range(0, 100, 1, 1).select(F.repeat(F.lit("made up "), 50_000).alias("text"))
+    sizes = texts.mapInArrow(lambda found: (pa.record_batch({"n": [x.nbytes]}) for x in found), "n long").collect()
+    assert sum(x.n for x in sizes) > 40_000_000
+    assert max(x.n for x in sizes) < 2 * workers.BATCH_BYTES
